@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions.text import (coerce_text, expand_contractions, has_content, lowercase,
                               normalize_punctuation, normalize_whitespace, repair_contractions,
                               text_length)
+from ..session import materialize
 
 MIN_LEN = 15
 MAX_LEN = 300
@@ -20,17 +21,6 @@ STATUS_TOO_LONG = "too_long"
 STATUS_OK = "ok"
 
 
-def materialize(df: DataFrame, name: str, expr: Column) -> DataFrame:
-    """Add ``expr`` as column ``name``, evaluated exactly once per row.
-
-    A filter on a projected column is pushed below the projection by inlining
-    the expression, which would run an expensive regex chain once per
-    reference. Producing the value through a one-element ``explode`` (a
-    Generate node) stops that push, on batch and streaming plans alike.
-    """
-    return df.select("*", F.explode(F.array(expr)).alias(name))
-
-
 def with_normalized(df: DataFrame, name: str, lexicon: Mapping[str, str],
                     text_col: str = "text") -> DataFrame:
     """Add column ``name`` holding the full normalisation of ``text_col``.

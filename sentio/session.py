@@ -50,6 +50,18 @@ def small_side(df: DataFrame, limit: int = BROADCAST_MAX_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= limit else df
 
 
+def materialize(df: DataFrame, name: str, expr) -> DataFrame:
+    """Add ``expr`` as column ``name``, evaluated exactly once per row.
+
+    A filter on a projected column is pushed below the projection by inlining
+    the expression, which would rerun an expensive expression (a regex chain,
+    a parse) once per reference. Producing the value through a one-element
+    ``explode`` (a Generate node) stops that push, on batch and streaming
+    plans alike.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def spread(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Spread a scan over all cores when it yields fewer partitions than cores.
 

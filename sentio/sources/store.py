@@ -69,3 +69,24 @@ def merge_by_key(spark: SparkSession, target: str, updates: DataFrame, key: str)
         merged, version = updates, 1
     path = f"{target.rstrip('/')}/v{version:06d}"
     return write_parquet(merged, path)
+
+
+def move_folder(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a folder this run wrote to its final name, creating parent folders."""
+    fs, s = _fs(spark, src)
+    jvm = spark.sparkContext._jvm
+    d = jvm.org.apache.hadoop.fs.Path(dst)
+    fs.mkdirs(d.getParent())
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
+
+
+def partition_folders(spark: SparkSession, root: str, column: str) -> dict[str, str]:
+    """``{value: folder}`` of the ``column=value`` folders directly under ``root``."""
+    fs, r = _fs(spark, root)
+    out = {}
+    for st in fs.listStatus(r):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(f"{column}="):
+            out[name.split("=", 1)[1]] = f"{root.rstrip('/')}/{name}"
+    return out
