@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import sampling as S
 from ..operators.labels import decode_labels
-from .common import distinct_examples, examples, label_names, valid_labels, with_valid_label
+from ..operators.synthesis import splice_minority
+from .common import distinct_examples, documents, examples, label_names, valid_labels, with_valid_label
 
 SEED = 42
 FRACTIONS = [("train", 0.8), ("validation", 0.1), ("test", 0.1)]
@@ -54,3 +55,13 @@ def undersample(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Balanced class weights of the train split."""
     return S.class_weights(train_rows(spark, folder).select("label"))
+
+
+def synthesize_minority_examples(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """New train posts for every class smaller than the largest, spliced from two of its cleaned posts.
+
+    The result, appended to the cleaned train posts, gives every class as many rows as the largest.
+    """
+    docs = documents(spark, folder).filter(F.col("split") == "train")
+    docs = with_valid_label(docs, valid_labels(spark, folder)).select("example_id", "label", "text")
+    return splice_minority(docs, seed)
