@@ -27,9 +27,19 @@ def _expand(spec: str) -> str:
     return spec.replace("~", f"{WS}?")
 
 
-# (Java pattern, replacement) pairs ready for regexp_replace.
+def _leading(spec: str) -> str:
+    """A class of the characters a match of ``spec`` can start with."""
+    firsts = set()
+    for alt in spec.split("|"):
+        firsts.update(alt[1:alt.index("]")] if alt.startswith("[") else alt[0])
+    return "[" + "".join(sorted(firsts)) + "]"
+
+
+# (Java pattern, replacement) pairs ready for regexp_replace. The leading
+# lookahead on the first letter lets the matcher skip most positions before
+# it evaluates the whole-word lookbehind; it does not change what matches.
 REPAIR_RULES: list[tuple[str, str]] = [
-    (whole_word(_expand(spec)), repl) for spec, repl in REPAIR_RULES_SPEC
+    (f"(?={_leading(spec)})" + whole_word(_expand(spec)), repl) for spec, repl in REPAIR_RULES_SPEC
 ]
 
 # Field values that a headed CSV reader treats as missing, besides the empty string.

@@ -40,14 +40,15 @@ def terms(text: Column | str) -> Column:
     return unigrams_and_bigrams(tokens(text))
 
 
-def term_counts(docs: DataFrame, key: str = "example_id", text_col: str = "text") -> DataFrame:
-    """``(key, term, tf)`` for every term of every document.
+def term_counts(docs: DataFrame, key: str = "example_id", text_col: str = "text",
+                extra: tuple[str, ...] = ()) -> DataFrame:
+    """``(key, *extra, term, tf)`` for every term of every document.
 
-    When ``docs`` is hash-partitioned by ``key`` (as after a de-duplication by
-    key) the grouping needs no further shuffle.
+    ``extra`` columns are per-document attributes carried along. When ``docs``
+    is hash-partitioned by ``key`` the grouping needs no further shuffle.
     """
-    return (docs.select(key, F.explode(terms(text_col)).alias("term"))
-            .groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf")))
+    return (docs.select(key, *extra, F.explode(terms(text_col)).alias("term"))
+            .groupBy(key, *extra, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
 def fit_vocabulary(tf: DataFrame, n_docs: int, max_features: int = 10_000) -> DataFrame:
@@ -62,10 +63,11 @@ def tfidf_weights(tf: DataFrame, vocabulary: DataFrame, key: str = "example_id")
 
     The vocabulary holds at most ``max_features`` rows, so it is broadcast.
     """
+    extra = [c for c in tf.columns if c not in (key, "term", "tf")]
     raw = (tf.join(F.broadcast(vocabulary.select("term", "idf")), on="term", how="inner")
            .withColumn("raw", F.col("tf") * F.col("idf")))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(key)))
-    return raw.select(key, "term", (F.col("raw") / norm).alias("weight"))
+    return raw.select(key, *extra, "term", (F.col("raw") / norm).alias("weight"))
 
 
 def vectorizer(vocabulary: list[tuple[str, float]], terms_col: str = "terms",
@@ -92,15 +94,14 @@ def vectorize(docs: DataFrame, vocabulary: list[tuple[str, float]], text_col: st
     return df.drop("__terms", "__tf", "__raw")
 
 
-def top_terms_per_class(tf: DataFrame, labels: DataFrame, k: int, key: str = "example_id",
-                        label_col: str = "label") -> DataFrame:
+def top_terms_per_class(tf: DataFrame, k: int, label_col: str = "label") -> DataFrame:
     """The ``k`` most frequent single-token terms per class, ties by token.
 
-    ``row_number() <= k`` lets Spark keep a partial top-k per partition before
-    the shuffle by class.
+    ``tf`` carries each document's label (see :func:`term_counts`), so no join
+    is needed. ``row_number() <= k`` lets Spark keep a partial top-k per
+    partition before the shuffle by class.
     """
-    unigram = tf.filter(~F.col("term").contains(" "))
-    counts = (unigram.join(labels.select(key, label_col), on=key)
+    counts = (tf.filter(~F.col("term").contains(" "))
               .groupBy(label_col, "term").agg(F.sum("tf").alias("n_count")))
     w = Window.partitionBy(label_col).orderBy(F.desc("n_count"), F.asc("term"))
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

@@ -43,14 +43,18 @@ def apply_rule_sets(df: DataFrame, rule_sets: Mapping[str, Sequence[tuple[str, s
 
 
 def rule_hit_counts(df: DataFrame, rules: Sequence[tuple[str, str]] = REPAIR_RULES,
-                    text_col: str = "text") -> DataFrame:
+                    text_col: str = "text", key: str | None = None) -> DataFrame:
     """For each rule, how many texts it fires on and how many matches it makes.
 
     Rules run in order; rule r is counted on the text as rules 1..r-1 left it.
     Null texts are skipped. One pass computes every rule's counts; the result
-    is a single aggregate row turned into one row per rule.
+    is a single aggregate row turned into one row per rule. With ``key``,
+    rows repeating a key are counted once: the regex work runs on the scan's
+    partitions and only the small per-row counts go through the
+    de-duplication shuffle.
     """
-    staged = df.filter(F.col(text_col).isNotNull()).select(F.col(text_col).alias("t0"))
+    keep = [key] if key else []
+    staged = df.filter(F.col(text_col).isNotNull()).select(*keep, F.col(text_col).alias("t0"))
     aggs = []
     for i, (pattern, repl) in enumerate(rules, start=1):
         # Each intermediate text is its own projection, used twice, so it is computed once.
@@ -59,7 +63,10 @@ def rule_hit_counts(df: DataFrame, rules: Sequence[tuple[str, str]] = REPAIR_RUL
                   .withColumn(f"t{i}", F.regexp_replace(f"t{i - 1}", F.lit(pattern), F.lit(repl))))
         aggs += [F.count_if(F.col(f"hits_{i}") > 0).alias(f"rows_{i}"),
                  F.sum(f"hits_{i}").alias(f"matches_{i}")]
-    totals = staged.agg(*aggs)
+    hits = staged.select(*keep, *[f"hits_{i}" for i in range(1, len(rules) + 1)])
+    if key:
+        hits = hits.dropDuplicates([key])
+    totals = hits.agg(*aggs)
     per_rule = F.array(*[F.struct(F.lit(i).alias("rule"),
                                   F.col(f"rows_{i}").cast("bigint").alias("n_rows"),
                                   F.coalesce(F.col(f"matches_{i}"), F.lit(0)).cast("bigint").alias("n_matches"))

@@ -76,7 +76,7 @@ def apply_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_hit_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each contraction repair rule fires, one row per rule."""
-    return hit_counts(distinct_examples(examples(spark, folder)), REPAIR_RULES)
+    return hit_counts(examples(spark, folder), REPAIR_RULES, key="example_id")
 
 
 def drop_blank(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,6 +120,7 @@ def upsert_clean_examples(spark: SparkSession, folder: str) -> DataFrame:
 def unstable_cleaning_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Posts whose cleaned text changes when cleaned a second time."""
     lex = lexicon(spark, folder)
-    once = C.with_normalized(distinct_examples(examples(spark, folder)), "once", lex)
+    once = C.with_normalized(examples(spark, folder).select("example_id", "text"), "once", lex)
     twice = C.with_normalized(once, "twice", lex, text_col="once")
-    return twice.filter(F.col("once") != F.col("twice")).select("example_id", "once", "twice")
+    changed = twice.filter(F.col("once") != F.col("twice")).select("example_id", "once", "twice")
+    return distinct_examples(changed)

@@ -44,5 +44,10 @@ def with_valid_label(df: DataFrame, labels: list[int], label_col: str = "label")
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The modelling documents: rows kept by the cleaning job, one per example_id."""
-    return clean_table(distinct_examples(examples(spark, folder)), lexicon(spark, folder))
+    """The modelling documents: rows kept by the cleaning job, one per example_id.
+
+    Copies of an example_id are identical, so cleaning before the
+    de-duplication gives the same rows; it keeps the regex work on the scan's
+    own partitions instead of after the shuffle.
+    """
+    return distinct_examples(clean_table(examples(spark, folder), lexicon(spark, folder)))

@@ -39,8 +39,13 @@ class Corpus:
         """Documents of one split whose label is in the vocabulary."""
         return self.docs.filter((F.col("split") == name) & F.col("label").isin(self.labels))
 
-    def term_counts(self, docs: DataFrame) -> DataFrame:
-        return FT.term_counts(docs)
+    def term_counts(self, docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+        """Term counts per document, hash-partitioned by example_id.
+
+        One shuffle of the documents by key lets both the per-(document, term)
+        count and the per-document norm run without further exchanges.
+        """
+        return FT.term_counts(docs.repartition("example_id"), extra=extra)
 
 
 def corpus(spark: SparkSession, folder: str, job: str) -> Corpus:
@@ -95,8 +100,7 @@ def tfidf_transform(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF weights of every cleaned document under the train vocabulary."""
     c = corpus(spark, folder, "tfidf_transform")
     vocab = fit_vocabulary(c)
-    weights = FT.tfidf_weights(c.term_counts(c.docs), vocab)
-    return weights.join(c.docs.select("example_id", "split"), on="example_id").select(
+    return FT.tfidf_weights(c.term_counts(c.docs, extra=("split",)), vocab).select(
         "example_id", "split", "term", "weight")
 
 
@@ -104,7 +108,7 @@ def top_terms_per_class(spark: SparkSession, folder: str, k: int = 20) -> DataFr
     """The most frequent words of each class in the cleaned training text."""
     c = corpus(spark, folder, "top_terms_per_class")
     train = c.split("train")
-    return FT.top_terms_per_class(c.term_counts(train), train, k)
+    return FT.top_terms_per_class(c.term_counts(train, extra=("label",)), k)
 
 
 def _pairs(docs: DataFrame, preds: DataFrame) -> DataFrame:
@@ -185,7 +189,7 @@ def naive_bayes(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFra
     c = corpus(spark, folder, "naive_bayes")
     vocab = fit_vocabulary(c)
     train, test = c.split("train"), c.split("test")
-    classes, terms = MD.fit_naive_bayes(FT.tfidf_weights(c.term_counts(train), vocab), train,
+    classes, terms = MD.fit_naive_bayes(FT.tfidf_weights(c.term_counts(train, extra=("label",)), vocab), train,
                                         vocab_size=vocab.count(), alpha=alpha)
     classes = c.spark.read.parquet(write_parquet(classes, f"{c.out}/model/classes"))
     terms = c.spark.read.parquet(write_parquet(terms, f"{c.out}/model/terms"))

@@ -42,7 +42,9 @@ def test_naive_bayes_matches_plain_python(spark):
     # Made-up weighted documents of two classes.
     w = [(1, "a", 0.6), (1, "b", 0.8), (2, "a", 1.0), (3, "c", 1.0), (4, "b", 0.5), (4, "c", 0.5)]
     labels = [(1, 0), (2, 0), (3, 1), (4, 1)]
-    wdf = spark.createDataFrame(w, "example_id bigint, term string, weight double")
+    lab = dict(labels)
+    wdf = spark.createDataFrame([(d, lab[d], t, x) for d, t, x in w],
+                                "example_id bigint, label bigint, term string, weight double")
     ldf = spark.createDataFrame(labels, "example_id bigint, label bigint")
     classes, terms = MD.fit_naive_bayes(wdf, ldf, vocab_size=3, alpha=1.0)
     test = spark.createDataFrame([(9, "a", 0.3), (9, "c", 0.7), (10, "b", 1.0)],
