@@ -18,7 +18,7 @@ from ..operators import features as FT
 from ..operators import metrics as M
 from ..operators import models as MD
 from ..operators.sampling import class_weights, oversample as oversample_rows
-from ..session import bounded_rows, job_dir
+from ..session import bounded_rows, job_dir, spread
 from ..sources.store import write_parquet
 from .common import documents, valid_labels
 
@@ -34,6 +34,7 @@ class Corpus:
     docs: DataFrame
     labels: list[int]
     out: str
+    _train_terms: DataFrame | None = None
 
     def split(self, name: str) -> DataFrame:
         """Documents of one split whose label is in the vocabulary."""
@@ -47,6 +48,17 @@ class Corpus:
         """
         return FT.term_counts(docs.repartition("example_id"), extra=extra)
 
+    def train_terms(self) -> DataFrame:
+        """Term counts of the training documents, with their labels, written once per run.
+
+        Vocabulary fitting, naive Bayes and the feature means all read this
+        table, so the tokenization runs once and the lineage stops here.
+        """
+        if self._train_terms is None:
+            path = write_parquet(self.term_counts(self.split("train"), extra=("label",)), f"{self.out}/train_terms")
+            self._train_terms = self.spark.read.parquet(path)
+        return self._train_terms
+
 
 def corpus(spark: SparkSession, folder: str, job: str) -> Corpus:
     """Clean the examples (one document per example_id) and write them for this run."""
@@ -59,8 +71,7 @@ def corpus(spark: SparkSession, folder: str, job: str) -> Corpus:
 
 def fit_vocabulary(c: Corpus, max_features: int = MAX_FEATURES) -> DataFrame:
     """Fit vocabulary and idf on the training documents and persist them."""
-    train = c.split("train")
-    vocab = FT.fit_vocabulary(c.term_counts(train), train.count(), max_features)
+    vocab = FT.fit_vocabulary(c.train_terms(), c.split("train").count(), max_features)
     path = write_parquet(vocab, f"{c.out}/vocabulary")
     return c.spark.read.parquet(path)
 
@@ -73,7 +84,8 @@ def vocabulary_list(vocab: DataFrame) -> list[tuple[str, float]]:
 
 
 def _features(c: Corpus, docs: DataFrame, vocab: list[tuple[str, float]]) -> DataFrame:
-    return FT.vectorize(docs, vocab).withColumn("label_d", F.col("label").cast("double"))
+    # Iterative fitting runs one pass per iteration: use every core even when the input is a few files.
+    return FT.vectorize(spread(docs), vocab).withColumn("label_d", F.col("label").cast("double"))
 
 
 def _save_predictions(c: Corpus, preds: DataFrame, name: str = "predictions") -> DataFrame:
@@ -106,9 +118,7 @@ def tfidf_transform(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_terms_per_class(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The most frequent words of each class in the cleaned training text."""
-    c = corpus(spark, folder, "top_terms_per_class")
-    train = c.split("train")
-    return FT.top_terms_per_class(c.term_counts(train, extra=("label",)), k)
+    return FT.top_terms_per_class(corpus(spark, folder, "top_terms_per_class").train_terms(), k)
 
 
 def _pairs(docs: DataFrame, preds: DataFrame) -> DataFrame:
@@ -189,7 +199,7 @@ def naive_bayes(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFra
     c = corpus(spark, folder, "naive_bayes")
     vocab = fit_vocabulary(c)
     train, test = c.split("train"), c.split("test")
-    classes, terms = MD.fit_naive_bayes(FT.tfidf_weights(c.term_counts(train, extra=("label",)), vocab), train,
+    classes, terms = MD.fit_naive_bayes(FT.tfidf_weights(c.train_terms(), vocab), train,
                                         vocab_size=vocab.count(), alpha=alpha)
     classes = c.spark.read.parquet(write_parquet(classes, f"{c.out}/model/classes"))
     terms = c.spark.read.parquet(write_parquet(terms, f"{c.out}/model/terms"))
@@ -235,9 +245,8 @@ def explain_linear(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     c = corpus(spark, folder, "explain_linear")
     model, vocab, preds = _fit_and_predict(c)
     vocab_df = spark.read.parquet(f"{c.out}/vocabulary")
-    train = c.split("train")
-    n_train = train.count()
-    means = (FT.tfidf_weights(c.term_counts(train), vocab_df)
+    n_train = c.split("train").count()
+    means = (FT.tfidf_weights(c.train_terms().drop("label"), vocab_df)
              .groupBy("term").agg((F.sum("weight") / F.lit(float(n_train))).alias("mean")))
     coefficients = MD.coefficient_table(spark, model, [t for t, _ in vocab])
     test_weights = FT.tfidf_weights(c.term_counts(c.split("test")), vocab_df)
