@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import text as T
-from ..functions.lexicon import REPAIR_RULES
+from ..functions.lexicon import EXAMPLES_SCHEMA, REPAIR_RULES
 from ..operators import clean as C
+from ..operators.profile import require_schema
 from ..operators.rules import apply_rule_sets, rule_hit_counts as hit_counts, rule_sets_from_table
 from ..session import job_dir
 from ..sources.store import merge_by_key, read_current, write_parquet
@@ -96,7 +97,8 @@ def validate_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_examples(spark: SparkSession, folder: str) -> DataFrame:
-    """The flagship cleaning job: clean, filter, write partitioned by split."""
+    """The flagship cleaning job: check the schema, clean, filter, write partitioned by split."""
+    require_schema(read_table(spark, folder, "examples"), EXAMPLES_SCHEMA)
     cleaned = C.clean_table(examples(spark, folder), lexicon(spark, folder))
     out = job_dir(spark, "clean_examples")
     cleaned.write.partitionBy("split").parquet(out)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from ..operators.labels import decode_labels as decode, filter_label as keep_lab
 from ..sources.tables import label_list, read_table
 from .common import examples, label_names, lexicon, valid_labels, with_valid_label
 
+LOG = logging.getLogger("sentio")
+
 
 def split_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and columns of each split."""
@@ -140,10 +144,18 @@ def cleaning_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     return g.withColumn("kept_share", F.col("n_ok") / F.col("n_in"))
 
 
-def decode_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Every post's class name; unknown or null ids give null and are counted."""
-    named = decode(examples(spark, folder).select("example_id", "label"), label_names(spark, folder))
-    return named.select("example_id", "label", "emotion")
+def decode_labels(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Every post's class name; unknown or null ids give null and their number is logged.
+
+    With ``strict=True`` the job fails on the first such row instead.
+    """
+    named = decode(examples(spark, folder).select("example_id", "label"), label_names(spark, folder),
+                   strict=strict).select("example_id", "label", "emotion")
+    if not strict:
+        unknown = read_table(spark, folder, "examples").select("label").join(
+            label_names(spark, folder).select("label"), on="label", how="left_anti").count()
+        LOG.warning("decode_labels: %d rows with a null or unknown label", unknown)
+    return named
 
 
 def filter_label(spark: SparkSession, folder: str, value: str = "surprise") -> DataFrame:

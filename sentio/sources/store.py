@@ -8,6 +8,8 @@ dies midway leaves the previous snapshot in force.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -53,20 +55,23 @@ def merge_by_key(spark: SparkSession, target: str, updates: DataFrame, key: str)
     """Upsert ``updates`` into the keyed table at ``target``.
 
     Rows of ``updates`` replace the target rows with the same key and new keys
-    are added; copies of a key within ``updates`` count once. When every
-    update row is already in the target, nothing is written (a rerun is a
+    are added; copies of a key within ``updates`` count once. The updates are
+    staged under ``_updates`` first, so they are computed once. When every
+    update row is already in the target, no snapshot is written (a rerun is a
     no-op). Returns the new snapshot path, or None when nothing changed.
     """
-    updates = updates.dropDuplicates([key])
     snaps = snapshots(spark, target)
+    version = int(snaps[-1].rsplit("/v", 1)[1]) + 1 if snaps else 1
+    # The updates are read several times below; stage them once so every read sees the same rows.
+    staged = write_parquet(updates.dropDuplicates([key]), f"{target.rstrip('/')}/_updates/{uuid.uuid4().hex}")
+    updates = spark.read.parquet(staged)
     if snaps:
         current = spark.read.parquet(snaps[-1]).select(*updates.columns)
         if updates.subtract(current).isEmpty():
             return None
         merged = current.join(updates.select(key), on=key, how="left_anti").unionByName(updates)
-        version = int(snaps[-1].rsplit("/v", 1)[1]) + 1
     else:
-        merged, version = updates, 1
+        merged = updates
     path = f"{target.rstrip('/')}/v{version:06d}"
     return write_parquet(merged, path)
 
