@@ -29,13 +29,16 @@ def valid_labels(spark: SparkSession, folder: str) -> list[int]:
     return [i for i, _ in label_list(read_label_names(spark, folder))]
 
 
-def distinct_examples(df: DataFrame, key: str = "example_id") -> DataFrame:
-    """One row per key. Copies of a key are identical, so any copy will do.
-
-    ``dropDuplicates`` is an aggregate with a map-side partial step, so even a
-    key repeated across a third of the table is collapsed before the shuffle.
+def distinct_examples(df: DataFrame) -> DataFrame:
+    """One row per example_id.
+
+    Rows sharing an example_id are promised to be identical in every column,
+    so a distinct over the whole row keeps exactly one per key. It runs as a
+    hash aggregate with a map-side partial step (a key-only ``dropDuplicates``
+    would need a sort-based ``first`` over the text), so even a key repeated
+    across a third of the table is collapsed before the shuffle.
     """
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def with_valid_label(df: DataFrame, labels: list[int], label_col: str = "label") -> DataFrame:

@@ -29,14 +29,14 @@ def sample_per_class(spark: SparkSession, folder: str, n: int = 3, seed: int = S
 
 def assign_splits(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """New train/validation/test split per post; identical texts share a split."""
-    df = distinct_examples(examples(spark, folder))
+    df = distinct_examples(examples(spark, folder).select("example_id", "text"))
     return df.select("example_id",
                      S.assign_splits(df, seed, FRACTIONS, F.coalesce(F.col("text"), F.lit(""))).alias("new_split"))
 
 
 def assign_splits_stratified(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
     """New split per post with exact class proportions in each split."""
-    df = distinct_examples(examples(spark, folder)).select("example_id", "label")
+    df = distinct_examples(examples(spark, folder).select("example_id", "label"))
     return S.assign_splits_stratified(df, seed, FRACTIONS).select("example_id", "label", "new_split")
 
 
