@@ -119,3 +119,15 @@ def test_unstable_rows_change_on_second_pass(spark, odd):
     rows = cleaning.unstable_cleaning_rows(spark, odd).collect()
     assert rows and all(r.once != r.twice for r in rows)
     assert len({r.example_id for r in rows}) == len(rows)
+
+
+def test_distinct_estimate_within_five_percent(spark, odd, lexicon):
+    from sentio.operators.clean import with_normalized
+    from sentio.plans import duplicates
+    est = {r.split: r.n_distinct_est for r in duplicates.approx_distinct_texts(spark, odd).collect()}
+    c = with_normalized(read_table(spark, odd, "examples"), "c", lexicon)
+    exact = {r.split: r.n for r in c.filter(F.col("c").rlike(r"[^\s\x{85}\p{Z}]"))
+             .groupBy("split").agg(F.countDistinct("c").alias("n")).collect()}
+    assert set(est) == set(exact)
+    for split, n in exact.items():
+        assert abs(est[split] - n) <= 0.05 * n
