@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import bounded_rows, spread
 
@@ -33,3 +36,13 @@ def label_list(label_names: DataFrame) -> list[tuple[int, str]]:
     """The label vocabulary on the driver, sorted by id (it is small by construction)."""
     rows = bounded_rows(label_names.select("label", "name"), limit=10_000, what="label vocabulary")
     return sorted((int(r["label"]), r["name"]) for r in rows if r["label"] is not None)
+
+
+def read_splits(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """One table with a ``split`` column from ``{split: Parquet path}``.
+
+    Each split is scanned on its own and tagged; the union adds no shuffle,
+    and a filter on ``split`` prunes whole scans.
+    """
+    parts = [spark.read.parquet(p).withColumn("split", F.lit(s)) for s, p in paths.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
