@@ -11,6 +11,10 @@ from ..functions.text import (coerce_text, expand_contractions, has_content, low
                               normalize_punctuation, normalize_whitespace, repair_contractions,
                               text_length)
 from ..session import materialize
+from .lexicon_join import expand_with_table
+
+# A lexicon is a dict compiled into the plan, or a (form, expansion) table that is joined.
+Lexicon = Mapping[str, str] | DataFrame
 
 MIN_LEN = 15
 MAX_LEN = 300
@@ -21,18 +25,23 @@ STATUS_TOO_LONG = "too_long"
 STATUS_OK = "ok"
 
 
-def with_normalized(df: DataFrame, name: str, lexicon: Mapping[str, str],
+def with_normalized(df: DataFrame, name: str, lexicon: Lexicon,
                     text_col: str = "text") -> DataFrame:
     """Add column ``name`` holding the full normalisation of ``text_col``.
 
-    Same result as :func:`sentio.functions.text.normalize_text`, staged so that
+    ``lexicon`` is a dict (compiled into the plan) or a ``(form, expansion)``
+    table too large for that, which is joined instead. Same result as
+    :func:`sentio.functions.text.normalize_text`, staged so that
     every step runs once per row: the repaired and expanded texts are separate
     projections (the optimizer will not merge a projection whose value is
     used more than once), and the last step goes through :func:`materialize`.
     """
     repaired, expanded = "__repaired", "__expanded"
-    staged = (df.withColumn(repaired, repair_contractions(coerce_text(text_col)))
-                .withColumn(expanded, expand_contractions(repaired, lexicon)))
+    staged = df.withColumn(repaired, repair_contractions(coerce_text(text_col)))
+    if isinstance(lexicon, DataFrame):
+        staged = expand_with_table(staged, lexicon, repaired, expanded)
+    else:
+        staged = staged.withColumn(expanded, expand_contractions(repaired, lexicon))
     out = materialize(staged, name,
                       normalize_punctuation(normalize_whitespace(lowercase(expanded))))
     return out.drop(repaired, expanded)
@@ -49,7 +58,7 @@ def filter_length(df: DataFrame, text_col: str = "text", min_len: int = MIN_LEN,
     return df.filter(text_length(text_col).between(min_len, max_len))
 
 
-def clean_table(df: DataFrame, lexicon: Mapping[str, str], text_col: str = "text",
+def clean_table(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
                 min_len: int = MIN_LEN, max_len: int = MAX_LEN) -> DataFrame:
     """Normalise the text column and keep rows whose cleaned text is usable.
 
@@ -74,7 +83,7 @@ def status_of(clean: Column, min_len: int = MIN_LEN, max_len: int = MAX_LEN) ->
             .otherwise(F.lit(STATUS_OK)))
 
 
-def validate_text(df: DataFrame, lexicon: Mapping[str, str], text_col: str = "text",
+def validate_text(df: DataFrame, lexicon: Lexicon, text_col: str = "text",
                   min_len: int = MIN_LEN, max_len: int = MAX_LEN) -> DataFrame:
     """Keep every row and add ``clean_text``, ``clean_len`` and ``status``.
 

@@ -1,0 +1,35 @@
+"""Contraction expansion against a lexicon table too large to compile into the plan.
+
+Small lexicons become a map literal inside the expression
+(:func:`sentio.functions.text.expand_contractions`). A large one is joined
+instead: each text is cut into tokens and gaps, the pieces are joined to the
+lexicon on their lower-cased form (adaptive execution splits a skewed token
+key across tasks), and each text is put back together from its own pieces,
+so a group never holds more than one text.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ..functions.text import TOKEN_OR_GAP
+
+
+def expand_with_table(df: DataFrame, lexicon: DataFrame, text_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: ``text_col`` with every lexicon form written out in full (null stays null)."""
+    rid = "__rid"
+    keyed = df.withColumn(rid, F.monotonically_increasing_id())
+    pieces = (keyed.filter(F.col(text_col).rlike("['’]"))
+              .select(rid, F.posexplode(F.regexp_extract_all(F.col(text_col), F.lit(TOKEN_OR_GAP), 0))
+                      .alias("__pos", "__piece"))
+              .withColumn("__form", F.lower(F.translate("__piece", "’", "'"))))
+    forms = lexicon.select(F.col("form").alias("__form"), F.col("expansion").alias("__exp")).dropDuplicates(["__form"])
+    looked = pieces.join(forms, on="__form", how="left")
+    rebuilt = (looked.groupBy(rid)
+               .agg(F.array_sort(F.collect_list(F.struct("__pos", F.coalesce("__exp", "__piece").alias("p"))))
+                    .alias("__parts"))
+               .select(rid, F.array_join(F.col("__parts.p"), "").alias("__rebuilt")))
+    joined = keyed.join(rebuilt, on=rid, how="left")
+    return (joined.withColumn(out_col, F.coalesce(F.col("__rebuilt"), F.col(text_col)))
+            .drop(rid, "__rebuilt"))

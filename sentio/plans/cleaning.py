@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import text as T
 from ..functions.lexicon import EXAMPLES_SCHEMA, REPAIR_RULES
 from ..operators import clean as C
+from ..operators.lexicon_join import expand_with_table
 from ..operators.profile import require_schema
 from ..operators.rules import apply_rule_sets, rule_hit_counts as hit_counts, rule_sets_from_table
 from ..session import job_dir
@@ -35,6 +36,8 @@ def repair_contractions(spark: SparkSession, folder: str) -> DataFrame:
 def expand_contractions(spark: SparkSession, folder: str) -> DataFrame:
     """Write contractions in full from the contraction lexicon table."""
     lex = lexicon(spark, folder)
+    if isinstance(lex, DataFrame):
+        return expand_with_table(examples(spark, folder), lex, "text", "expanded").select("example_id", "expanded")
     return _per_row(spark, folder, "expanded", lambda c: T.expand_contractions(c, lex))
 
 

@@ -20,11 +20,19 @@ def read_examples(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "examples"))
 
 
-def read_lexicon(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The contraction lexicon as a dict from lower-case form to expansion."""
-    rows = bounded_rows(read_table(spark, folder, "contraction_lexicon").select("form", "expansion"),
-                        what="contraction lexicon")
-    return {r["form"]: r["expansion"] for r in rows if r["form"] is not None}
+# Lexicons up to this many forms are compiled into the plan as a map literal.
+LEXICON_MAP_LIMIT = 20_000
+
+
+def read_lexicon(spark: SparkSession, folder: str) -> dict[str, str] | DataFrame:
+    """The contraction lexicon: a dict from lower-case form to expansion when it is small
+    enough to compile into the plan, else the ``(form, expansion)`` table itself, which
+    the cleaning steps then join."""
+    table = read_table(spark, folder, "contraction_lexicon").select("form", "expansion")
+    rows = table.filter(F.col("form").isNotNull()).limit(LEXICON_MAP_LIMIT + 1).collect()
+    if len(rows) > LEXICON_MAP_LIMIT:
+        return table.filter(F.col("form").isNotNull())
+    return {r["form"]: r["expansion"] for r in rows}
 
 
 def read_label_names(spark: SparkSession, folder: str) -> DataFrame:
