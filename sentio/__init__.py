@@ -1,0 +1 @@
+"""sentio: Spark jobs that prepare, profile and classify labelled short texts."""

@@ -1,0 +1 @@
+"""Column -> Column text functions, character classes and fixed rule tables."""

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks: cleaning, profiling, sampling, features, models, metrics."""

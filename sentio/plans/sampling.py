@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ..operators import sampling as S
 from ..operators.labels import decode_labels
 from ..operators.synthesis import splice_minority
+from ..session import job_dir
+from ..sources.store import write_parquet
 from .common import distinct_examples, documents, examples, label_names, valid_labels, with_valid_label
 
 SEED = 42
@@ -62,6 +64,9 @@ def synthesize_minority_examples(spark: SparkSession, folder: str, seed: int = S
 
     The result, appended to the cleaned train posts, gives every class as many rows as the largest.
     """
+    # The documents feed both sides of the partner join: write them once so the cleaning runs once.
+    out = job_dir(spark, "synthesize_minority_examples")
     docs = documents(spark, folder).filter(F.col("split") == "train")
     docs = with_valid_label(docs, valid_labels(spark, folder)).select("example_id", "label", "text")
-    return splice_minority(docs, seed)
+    docs = spark.read.parquet(write_parquet(docs, f"{out}/train_documents"))
+    return spark.read.parquet(write_parquet(splice_minority(docs, seed), f"{out}/synthetic"))
