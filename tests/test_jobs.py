@@ -131,3 +131,21 @@ def test_distinct_estimate_within_five_percent(spark, odd, lexicon):
     assert set(est) == set(exact)
     for split, n in exact.items():
         assert abs(est[split] - n) <= 0.05 * n
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_class_sample_limits_before_shuffle(spark, odd):
+    plan = _plan(sampling.sample_per_class(spark, odd))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_class_ranking_never_windows_a_whole_class(spark):
+    # Made-up rows; the plan, not the data, is under test.
+    df = spark.createDataFrame([(i, i % 3) for i in range(100)], "example_id bigint, label bigint")
+    ranked = S.rank_within(df.withColumn("h", S.seeded_hash(1, "example_id")), ["label"], "h", "example_id")
+    plan = _plan(ranked)
+    row_windows = [line for line in plan.splitlines() if "row_number()" in line]
+    assert row_windows and all("__bucket" in line for line in row_windows)
