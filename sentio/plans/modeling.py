@@ -8,6 +8,7 @@ lost. Vocabulary, idf, models and predictions are persisted beside them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -217,13 +218,18 @@ def select_regularization(spark: SparkSession, folder: str,
     train = _features(c, c.split("train"), vocab).persist(StorageLevel.MEMORY_AND_DISK)
     valid = _features(c, c.split("validation"), vocab).persist(StorageLevel.MEMORY_AND_DISK)
     n = float(train.count())
-    results, models = [], {}
-    for cost in grid:
+
+    def fit_and_score(cost: float):
         model = MD.fit_logistic_regression(train, cost, n, label="label_d")
         preds = MD.predict_most_probable(model, valid)
         score = M.overall_scores(M.classification_report(_pairs(valid, preds), ["scope"]), ["scope"]).first()
-        results.append((float(cost), float(score["macro_f1"] if score else 0.0)))
-        models[cost] = model
+        return float(cost), float(score["macro_f1"] if score else 0.0), model
+
+    # The grid's fits are independent Spark jobs; submit them together so they share the cluster.
+    with ThreadPoolExecutor(max_workers=len(grid)) as pool:
+        fitted = list(pool.map(fit_and_score, grid))
+    results = [(cost, f1) for cost, f1, _ in fitted]
+    models = {cost: model for cost, _, model in fitted}
     best = max(results, key=lambda r: (r[1], -r[0]))[0]
     models[best].write().overwrite().save(f"{c.out}/model")
     train.unpersist()
