@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .common import slices
 from .tokens import token_counts, token_table
 
 WINDOW = 2048
@@ -121,7 +122,7 @@ def pack(docs: DataFrame, end_id: int = 1, window: int = WINDOW, definition: str
     def full(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The full windows of long documents. Odd sequence ids are theirs."""
         number = TaskContext.get().partitionId() << 33 | 1
-        for b in it:
+        for b in slices(it):
             rows = []
             for doc, ids in zip(b[0].to_pylist(), b[1].to_pylist()):
                 for at in range(0, len(ids) // 4 // window * window, window):
@@ -131,7 +132,7 @@ def pack(docs: DataFrame, end_id: int = 1, window: int = WINDOW, definition: str
 
     def rests(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What full windows leave of each document, with its most characteristic token."""
-        for b in it:
+        for b in slices(it):
             rows = []
             for doc, packed in zip(b[0].to_pylist(), b[1].to_pylist()):
                 ids = np.frombuffer(packed, "<u4")
@@ -157,7 +158,7 @@ def pack(docs: DataFrame, end_id: int = 1, window: int = WINDOW, definition: str
                     for number, offset, d, start, n in fill(ids, windows, idf, average)]
             return _batch(rows, id_type)
 
-        for b in it:
+        for b in slices(it):
             id_type = b.schema.field(0).type
             for row in zip(*(b[c].to_pylist() for c in ("doc_id", "start", "doc_tokens", "ids"))):
                 held.append(row)

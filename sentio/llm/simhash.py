@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import staged
+from .common import slices, staged
 from .components import components
 
 SEED = 42
@@ -58,7 +58,7 @@ def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
     rows = docs.select("doc_id", "text")
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in it:
+        for b in slices(it):
             found = [fingerprint(t, width) for t in b[1].cast(pa.binary()).to_pylist()]
             yield pa.RecordBatch.from_arrays([b[0], pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import staged
+from .common import slices, staged
 
 _CAPITALS = "".join(chr(c) for c in range(0x180) if chr(c).isupper())
 _UNIT_END = re.compile(
@@ -84,7 +84,7 @@ def cut_repeats(text: str, repeated: set[int], run_words: int = RUN_WORDS) -> tu
 def _unit_digests(docs: DataFrame) -> DataFrame:
     """``(rank, digest)`` once for each different unit of each document."""
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in it:
+        for b in slices(it):
             ranks, digests = [], []
             for rank, text in zip(b[0].to_pylist(), b[1].to_pylist()):
                 own = {d for _, _, _, d in units(text or "")} - {None}

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..session import job_dir
 from ..sources.tables import read_table
+from .common import slices
 from .tokens import token_counts, token_table
 
 FILE_TOKENS = 1 << 23
@@ -68,7 +69,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 2, definition: str |
     rank[by_rank] = np.arange(len(by_rank))
 
     def coded(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in it:
+        for b in slices(it):
             ids = [np.frombuffer(x, "<u4") for x in b[1].to_pylist()]
             streams = [encode_numbers(rank[x]) for x in ids]
             yield pa.RecordBatch.from_arrays(
@@ -97,7 +98,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.parquet(f"{path}/files")
 
     def decoded(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in it:
+        for b in slices(it):
             found = [ids[decode_numbers(c, d, n)].tobytes() for n, c, d in
                      zip(*(b[x].to_pylist() for x in ("n_tokens", "control", "data")))]
             yield pa.RecordBatch.from_arrays([*(b[x] for x in ("part", "doc_id", "mixed", "n_tokens")),

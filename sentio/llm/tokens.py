@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import staged
+from .common import slices, staged
 
 # Unicode White_Space, the definition that the tokenizer's own splitting pattern uses.
 _SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
@@ -28,7 +28,7 @@ _CHUNK = re.compile(f"[{_SPACE}]*[{_LETTERS}]+(?![^{_SPACE}.,])|[{_SPACE}]*[^{_S
 _WORD = re.compile(f" ?[{_LETTERS}]+")
 
 # Packed ids kept per Python worker; the cache starts anew beyond this many chunks.
-CACHE_CHUNKS = 600_000
+CACHE_CHUNKS = 400_000
 # Longer chunks (unbroken runs of characters) are encoded but not kept.
 CACHE_CHUNK_CHARS = 64
 
@@ -108,7 +108,7 @@ def token_table(docs: DataFrame, end_id: int, definition: str | None = None) ->
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
-        for b in it:
+        for b in slices(it):
             ids = [encode(t) + end for t in b[1].to_pylist()]
             yield pa.RecordBatch.from_arrays([b[0], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
@@ -120,7 +120,7 @@ def token_counts(tokens: DataFrame) -> dict[int, tuple[int, int]]:
     """``{id: (documents, occurrences)}`` over a token table; its size is that of the vocabulary."""
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for b in it:
+        for b in slices(it):
             for ids in b[0].to_pylist():
                 found, n = np.unique(np.frombuffer(ids, "<u4"), return_counts=True)
                 if len(found) and found[-1] >= len(held):

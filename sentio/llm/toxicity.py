@@ -2,8 +2,8 @@
 
 Texts are folded first: lower case, look-alike letters and digits in words back to plain
 letters, everything else a space. The lexicon is learned from labelled documents: words and
-word beginnings that toxic documents hold far more often than clean ones, weighted by the log
-of that ratio. Phrases around a term that are at home in clean documents are exceptions: the
+word beginnings that toxic documents hold far more often than clean ones, weighted by a
+cautious estimate of the log of that ratio. Phrases around a term that are at home in clean documents are exceptions: the
 term doesn't count there. A text's weight is normalised by its length and turned into a score.
 """
 
@@ -16,12 +16,13 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import staged
+from .common import slices, staged
 
 # Letters that look like Latin ones, and digits and signs that stand in for letters inside words.
 LOOKALIKES = {
@@ -38,12 +39,14 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 # A lexicon entry is a word's first letters, so many of them, or a whole word up to the longest.
 BEGINNINGS = (4, 5, 6)
-# An entry needs so many toxic documents, and a weight (log ratio of frequencies) of at least this.
+# An entry needs so many toxic documents, and a weight of at least this.
 MIN_DOCS = 5
-MIN_WEIGHT = 2.0
+MIN_WEIGHT = 2.5
 # The lexicon holds at most so many entries, the most telling first; it is sent to every task.
 MAX_TERMS = 20_000
-_COUNTS_AT_ONCE = 500_000
+# Labelled documents that the lexicon is learned from, at most.
+TRAINING_ROWS = 50_000
+_COUNTS_AT_ONCE = 200_000
 
 
 def fold(text: str | None) -> str:
@@ -119,7 +122,7 @@ def _counted(labelled: DataFrame, terms) -> DataFrame:
                 ["term", "toxic", "clean"])
 
         counts = Counter(), Counter()
-        for b in it:
+        for b in slices(it):
             for text, toxic in zip(b[0].to_pylist(), b[1].to_pylist()):
                 counts[toxic].update(terms(text))
                 if len(counts[0]) + len(counts[1]) > _COUNTS_AT_ONCE:
@@ -143,7 +146,7 @@ def _candidates(text: str | None) -> set[str]:
 def learn_lexicon(labelled: DataFrame) -> Lexicon:
     """Learn terms, weights and exception phrases from ``(text, toxic)`` rows, toxic being 0 or 1.
 
-    All labelled rows count. Without toxic or without clean rows the lexicon is empty.
+    Without toxic or without clean rows the lexicon is empty.
     """
     labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("toxic IN (0, 1)")
     counts = staged(_counted(labelled, _candidates).filter(f"toxic >= {MIN_DOCS} OR term = ''"), "toxicity")
@@ -167,8 +170,9 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
 
 
 def _log_ratio(toxic: int, clean: int) -> Column:
-    """Log ratio of a term's frequency in toxic and in clean documents, smoothed."""
-    return F.log((F.col("toxic") + 0.5) / F.lit(toxic + 1.0)) - F.log((F.col("clean") + 0.5) / F.lit(clean + 1.0))
+    """Log ratio of a term's frequency in toxic and in clean documents, less its standard error."""
+    a, b = F.col("toxic") + 0.5, F.col("clean") + 0.5
+    return F.log(a / F.lit(toxic + 1.0)) - F.log(b / F.lit(clean + 1.0)) - F.sqrt(1 / a + 1 / b)
 
 
 class _Matcher:
@@ -186,17 +190,15 @@ class _Matcher:
         return self._automaton
 
 
-def _weights(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``(doc_id, weight)`` of every row of ``docs``."""
+def _weight(lexicon: Lexicon):
+    """The weight of a text column as a vectorised function."""
     holder = _Matcher(lexicon)
 
-    def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in it:
-            found = [weigh(t, lexicon, holder.automaton) for t in b[1].to_pylist()]
-            yield pa.RecordBatch.from_arrays([b[0], pa.array(found, pa.float64())], ["doc_id", "weight"])
+    @F.pandas_udf("double")
+    def weight(texts: pd.Series) -> pd.Series:
+        return pd.Series([weigh(t, lexicon, holder.automaton) for t in texts], dtype=float)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(batches, f"doc_id {kind}, weight double")
+    return weight
 
 
 def _best_threshold(weighted: DataFrame) -> float:
@@ -221,30 +223,41 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def toxicity_score(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> Column:
+    """The score of the column ``text``, learned from ``labels`` (doc_id, toxic) of ``docs``.
+
+    At most ``training_rows`` labelled documents teach the lexicon, chosen by a hash of their
+    ids; the held-out fifth of the ids never does. Labels that are null, or repeated with
+    different values, don't count. Without usable labels every score is 0.
+    """
+    known = (labels.filter("doc_id IS NOT NULL").groupBy("doc_id")
+             .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("__most"))
+             .filter("toxic = __most AND toxic IN (0, 1)").filter(~held_out())
+             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
+             .select("doc_id", F.col("toxic").cast("int").alias("toxic")))
+    texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")  # bounded by training_rows
+    train = staged(texts.select("text", "toxic"), "toxicity")
+    lexicon = learn_lexicon(train)
+    threshold = _best_threshold(train.select("toxic", _weight(lexicon)("text").alias("weight")))
+    weight = _weight(lexicon)(F.col("text"))
+    return 1 - threshold / (weight + threshold)
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """A toxicity score for every row of ``docs``, learned from ``labels`` (doc_id, toxic).
 
     Returns ``doc_id``, ``held_out`` (the fifth of the ids whose labels are never used),
     ``score`` from 0 to 1 and ``predicted``, 1 if the score reaches 0.5. Null and empty texts,
-    and texts without any term, score 0. Rows that repeat an id are scored one by one;
-    labels that are null, repeated with different values or for unknown documents don't
-    count. Other columns are ignored. With no usable labels every score is 0.
+    and texts without any term, score 0. Rows that repeat an id are scored one by one. Other
+    columns are ignored.
     """
-    known = (labels.filter("doc_id IS NOT NULL").groupBy("doc_id")
-             .agg(F.min("toxic").alias("toxic"), F.max("toxic").alias("__most"))
-             .filter("toxic = __most AND toxic IN (0, 1)").filter(~held_out()).select("doc_id", "toxic"))
-    lexicon = learn_lexicon(docs.select("doc_id", "text").join(known, "doc_id"))
-    weighted = staged(_weights(docs, lexicon), "toxicity")
-    threshold = _best_threshold(weighted.join(known, "doc_id"))
-    scored = weighted.select("doc_id", held_out().alias("held_out"),
-                             (F.col("weight") / (F.col("weight") + F.lit(threshold))).alias("score"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity_score(docs, labels).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score as toxic. Rows with a null id are kept."""
-    toxic = score_documents(docs, labels).filter("predicted = 1").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows whose text scores as toxic; columns stay as they are."""
+    return docs.filter(toxicity_score(docs, labels) < 0.5)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
