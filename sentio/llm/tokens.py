@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +28,9 @@ _LETTERS = "".join(chr(c) for c in range(0x100) if chr(c).isalpha() and c not in
 _CHUNK = re.compile(f"[{_SPACE}]*[{_LETTERS}]+(?![^{_SPACE}.,])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _WORD = re.compile(f" ?[{_LETTERS}]+")
 
-# Packed ids kept per Python worker; the cache starts anew beyond this many chunks.
-CACHE_CHUNKS = 400_000
+# Packed ids kept per Python worker, in two generations of so many chunks. When one is full it
+# becomes the older one, from which chunks that still occur move up, and the rest is forgotten.
+CACHE_CHUNKS = 300_000
 # Longer chunks (unbroken runs of characters) are encoded but not kept.
 CACHE_CHUNK_CHARS = 64
 
@@ -55,6 +57,7 @@ class ChunkEncoder:
         spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
         self._spelling = {ord(c): "".join(part for part, _ in spell(c)) for c in _LETTERS + " "}
         self._packed: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _learn(self, chunks: list[str]) -> dict[str, bytes]:
         """Packed ids of new chunks. A plain word is one unit for the BPE model and goes to it directly."""
@@ -62,11 +65,11 @@ class ChunkEncoder:
         new, mixed = {}, []
         for c in chunks:
             if _WORD.fullmatch(c):
-                new[c] = np.array([t.id for t in merge(c.translate(spelling))], "<u4").tobytes()
+                new[c] = array("I", [t.id for t in merge(c.translate(spelling))]).tobytes()
             else:
                 mixed.append(c)
         found = self._tokenizer.encode_batch_fast(mixed, add_special_tokens=False)
-        new.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(mixed, found))
+        new.update((c, array("I", e.ids).tobytes()) for c, e in zip(mixed, found))
         return new
 
     def encode(self, text: str | None) -> bytes:
@@ -74,16 +77,18 @@ class ChunkEncoder:
         if not text:
             return b""
         chunks = _CHUNK.findall(text)
-        packed = self._packed
-        try:
-            return b"".join([packed[c] for c in chunks])
-        except KeyError:
-            pass
-        if len(packed) > CACHE_CHUNKS:
-            packed.clear()
-        new = self._learn([c for c in set(chunks) if c not in packed])
-        packed.update((c, ids) for c, ids in new.items() if len(c) <= CACHE_CHUNK_CHARS)
-        return b"".join([new[c] if c in new else packed[c] for c in chunks])
+        if len(self._packed) > CACHE_CHUNKS:
+            self._older, self._packed = self._packed, {}
+        packed, older = self._packed, self._older
+        missing = set(chunks).difference(packed)
+        if missing:
+            packed.update([(c, older[c]) for c in missing if c in older])
+            packed.update(self._learn([c for c in missing if c not in packed]))
+        ids = b"".join(map(packed.__getitem__, chunks))
+        for c in missing:
+            if len(c) > CACHE_CHUNK_CHARS:
+                del packed[c]
+        return ids
 
 
 _ENCODERS: dict[str, ChunkEncoder] = {}
