@@ -8,6 +8,8 @@ unless stated otherwise.
 
 from __future__ import annotations
 
+import json
+import zlib
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
@@ -50,12 +52,18 @@ def repair_contractions(c: ColumnOrName, rules: Iterable[tuple[str, str]] | None
     return apply_rules(_col(c), REPAIR_RULES if rules is None else rules)
 
 
-def lexicon_map(lexicon: Mapping[str, str]) -> Column:
-    """A map literal from lower-case contraction form to its expansion."""
-    if not lexicon:
-        return F.create_map().cast("map<string,string>")
-    items = sorted(lexicon.items())
-    return F.create_map(*[F.lit(x) for kv in items for x in kv])
+def lexicon_lookup(form: Column, lexicon: Mapping[str, str]) -> Column:
+    """The expansion of a lower-case form, or null.
+
+    The lexicon is a literal in the plan: short maps in an array, chosen by the form's
+    checksum, so that a lookup costs the same for any number of forms.
+    """
+    n = len(lexicon) // 4 + 1
+    maps: list[dict[str, str]] = [{} for _ in range(n)]
+    for known, expansion in lexicon.items():
+        maps[zlib.crc32(known.encode()) % n][known] = expansion
+    table = F.from_json(F.lit(json.dumps(maps)), "array<map<string,string>>")
+    return F.try_element_at(F.element_at(table, (F.crc32(form) % n).cast("int") + 1), form)
 
 
 def expand_contractions(c: ColumnOrName, lexicon: Mapping[str, str]) -> Column:
@@ -63,16 +71,17 @@ def expand_contractions(c: ColumnOrName, lexicon: Mapping[str, str]) -> Column:
 
     The text is cut into tokens and gaps; a token whose lower-case form (with
     U+2019 read as an apostrophe) is a lexicon form becomes its expansion, as
-    written in the lexicon. Only texts holding an apostrophe are tokenized.
+    written in the lexicon. If every form has an apostrophe, texts without one
+    are not tokenized.
     """
     col = _col(c)
-    m = lexicon_map(lexicon)
     pieces = F.regexp_extract_all(col, F.lit(TOKEN_OR_GAP), 0)
     mapped = F.transform(
         pieces,
-        lambda p: F.coalesce(F.try_element_at(m, F.lower(F.translate(p, "’", "'"))), p),
+        lambda p: F.coalesce(lexicon_lookup(F.lower(F.translate(p, "’", "'")), lexicon), p),
     )
-    return F.when(col.rlike("['’]"), F.array_join(mapped, "")).otherwise(col)
+    expanded = F.array_join(mapped, "")
+    return F.when(col.rlike("['’]"), expanded).otherwise(col) if all("'" in f for f in lexicon) else expanded
 
 
 def lowercase(c: ColumnOrName) -> Column:

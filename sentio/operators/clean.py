@@ -11,10 +11,9 @@ from ..functions.text import (coerce_text, expand_contractions, has_content, low
                               normalize_punctuation, normalize_whitespace, repair_contractions,
                               text_length)
 from ..session import materialize
-from .lexicon_join import expand_with_table
 
-# A lexicon is a dict compiled into the plan, or a (form, expansion) table that is joined.
-Lexicon = Mapping[str, str] | DataFrame
+# Lower-case contraction forms and their expansions.
+Lexicon = Mapping[str, str]
 
 MIN_LEN = 15
 MAX_LEN = 300
@@ -29,8 +28,7 @@ def with_normalized(df: DataFrame, name: str, lexicon: Lexicon,
                     text_col: str = "text") -> DataFrame:
     """Add column ``name`` holding the full normalisation of ``text_col``.
 
-    ``lexicon`` is a dict (compiled into the plan) or a ``(form, expansion)``
-    table too large for that, which is joined instead. Same result as
+    Same result as
     :func:`sentio.functions.text.normalize_text`, staged so that
     every step runs once per row: the repaired and expanded texts are separate
     projections (the optimizer will not merge a projection whose value is
@@ -38,10 +36,7 @@ def with_normalized(df: DataFrame, name: str, lexicon: Lexicon,
     """
     repaired, expanded = "__repaired", "__expanded"
     staged = df.withColumn(repaired, repair_contractions(coerce_text(text_col)))
-    if isinstance(lexicon, DataFrame):
-        staged = expand_with_table(staged, lexicon, repaired, expanded)
-    else:
-        staged = staged.withColumn(expanded, expand_contractions(repaired, lexicon))
+    staged = staged.withColumn(expanded, expand_contractions(repaired, lexicon))
     out = materialize(staged, name,
                       normalize_punctuation(normalize_whitespace(lowercase(expanded))))
     return out.drop(repaired, expanded)

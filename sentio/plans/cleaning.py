@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import text as T
-from ..functions.lexicon import EXAMPLES_SCHEMA, REPAIR_RULES
+from ..functions.lexicon import EXAMPLES_SCHEMA, REPAIR_RULES, SPLITS
 from ..operators import clean as C
-from ..operators.lexicon_join import expand_with_table
 from ..operators.profile import require_schema
 from ..operators.rules import apply_rule_sets, rule_hit_counts as hit_counts, rule_sets_from_table
 from ..session import job_dir
 from ..sources.store import merge_by_key, read_current, write_parquet
+from ..sources.tables import read_splits as load_splits
 from .common import distinct_examples, examples, lexicon, read_table
 
 EXAMPLE_COLUMNS = ["example_id", "split", "text", "label", "author_id", "posted_at"]
@@ -36,8 +36,6 @@ def repair_contractions(spark: SparkSession, folder: str) -> DataFrame:
 def expand_contractions(spark: SparkSession, folder: str) -> DataFrame:
     """Write contractions in full from the contraction lexicon table."""
     lex = lexicon(spark, folder)
-    if isinstance(lex, DataFrame):
-        return expand_with_table(examples(spark, folder), lex, "text", "expanded").select("example_id", "expanded")
     return _per_row(spark, folder, "expanded", lambda c: T.expand_contractions(c, lex))
 
 
@@ -114,10 +112,13 @@ def dedupe_examples(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select(*EXAMPLE_COLUMNS)
 
 
-def upsert_clean_examples(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the cleaned examples into a keyed table by example_id."""
+def upsert_clean_examples(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the cleaned examples into the keyed table at ``target`` by example_id.
+
+    Without ``target`` a new table is made. Merging the same examples again changes nothing.
+    """
     batch = C.clean_table(examples(spark, folder), lexicon(spark, folder))
-    target = job_dir(spark, "upsert_clean_examples")
+    target = target or job_dir(spark, "upsert_clean_examples")
     merge_by_key(spark, target, batch, "example_id")
     return read_current(spark, target).select(*EXAMPLE_COLUMNS)
 
@@ -129,3 +130,11 @@ def unstable_cleaning_rows(spark: SparkSession, folder: str) -> DataFrame:
     twice = C.with_normalized(once, "twice", lex, text_col="once")
     changed = twice.filter(F.col("once") != F.col("twice")).select("example_id", "once", "twice")
     return distinct_examples(changed)
+
+
+def read_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the examples as one table per named split, then load the splits into one table."""
+    out = job_dir(spark, "read_splits")
+    posts = read_table(spark, folder, "examples")
+    paths = {split: write_parquet(posts.filter(F.col("split") == split).drop("split"), f"{out}/{split}") for split in SPLITS}
+    return load_splits(spark, paths).select(*EXAMPLE_COLUMNS)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import metrics as M
-from .common import distinct_examples, examples, read_table, valid_labels
+from ..operators.labels import decode_labels
+from .common import distinct_examples, examples, label_names, read_table, valid_labels
 
 
 def scored_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +68,16 @@ def prediction_coverage(spark: SparkSession, folder: str) -> DataFrame:
         (F.lit(n_test) - F.col("n_scored") - F.col("n_abstained")).cast("bigint").alias("n_missing"),
         F.col("n_extra").cast("bigint").alias("n_extra"),
         F.col("n_repeated").cast("bigint").alias("n_repeated"))
+
+
+def misclassified_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts that at least one run misclassifies, with how many runs fail and what most of them say instead."""
+    pairs = scored_pairs(spark, folder).filter(F.col("predicted").isNotNull())
+    said = pairs.groupBy("example_id", "truth", "predicted").agg(F.count("*").alias("n"))
+    wrong = F.col("predicted") != F.col("truth")
+    found = said.groupBy("example_id", F.col("truth").alias("label")).agg(
+        F.sum("n").alias("n_runs"), F.sum(F.when(wrong, F.col("n"))).alias("n_wrong"),
+        F.max_by(F.when(wrong, F.col("predicted")), F.when(wrong, F.struct("n", -F.col("predicted")))).alias("wrong_label"))
+    posts = distinct_examples(examples(spark, folder).select("example_id", "text"))
+    named = decode_labels(found.filter("n_wrong > 0").join(posts, "example_id"), label_names(spark, folder))
+    return named.select("example_id", "text", "label", "emotion", "n_runs", "n_wrong", "wrong_label")

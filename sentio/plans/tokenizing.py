@@ -45,7 +45,7 @@ def tokenize_for_transformer(spark: SparkSession, folder: str, max_len: int = MA
     """Write model-ready tables per split (ids, mask, label) with max_len and vocabulary beside them."""
     labels = valid_labels(spark, folder)
     out = job_dir(spark, "tokenize_for_transformer")
-    t = _tokenized(spark, folder, max_len).withColumn("labelled", F.col("label").isin(labels))
+    t = _tokenized(spark, folder, max_len).withColumn("labelled", F.coalesce(F.col("label").isin(labels), F.lit(False)))
     t = spark.read.parquet(write_parquet(t.drop("text"), f"{out}/staged"))
     written = t.filter("labelled").select("split", "example_id", "input_ids", "attention_mask", "label")
     write_parquet(written, f"{out}/tables", partition_by=["split"])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,19 +21,10 @@ def read_examples(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "examples"))
 
 
-# Lexicons up to this many forms are compiled into the plan as a map literal.
-LEXICON_MAP_LIMIT = 20_000
-
-
-def read_lexicon(spark: SparkSession, folder: str) -> dict[str, str] | DataFrame:
-    """The contraction lexicon: a dict from lower-case form to expansion when it is small
-    enough to compile into the plan, else the ``(form, expansion)`` table itself, which
-    the cleaning steps then join."""
+def read_lexicon(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The contraction lexicon from lower-case form to expansion; the cleaning steps compile it into their plans."""
     table = read_table(spark, folder, "contraction_lexicon").select("form", "expansion")
-    rows = table.filter(F.col("form").isNotNull()).limit(LEXICON_MAP_LIMIT + 1).collect()
-    if len(rows) > LEXICON_MAP_LIMIT:
-        return table.filter(F.col("form").isNotNull())
-    return {r["form"]: r["expansion"] for r in rows}
+    return {r["form"]: r["expansion"] for r in table.filter(F.col("form").isNotNull()).collect()}
 
 
 def read_label_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +42,12 @@ def read_splits(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     """One table with a ``split`` column from ``{split: Parquet path}``.
 
     Each split is scanned on its own and tagged; the union adds no shuffle,
-    and a filter on ``split`` prunes whole scans.
+    and a filter on ``split`` prunes whole scans. A split that isn't stored fails by name.
     """
-    parts = [spark.read.parquet(p).withColumn("split", F.lit(s)) for s, p in paths.items()]
+    parts = []
+    for split, path in paths.items():
+        try:
+            parts.append(spark.read.parquet(path).withColumn("split", F.lit(split)))
+        except AnalysisException as e:
+            raise FileNotFoundError(f"split {split} can't be read from {path}") from e
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -149,3 +149,103 @@ def test_class_ranking_never_windows_a_whole_class(spark):
     plan = _plan(ranked)
     row_windows = [line for line in plan.splitlines() if "row_number()" in line]
     assert row_windows and all("__bucket" in line for line in row_windows)
+
+
+def test_small_classes_are_filled_by_synthesis(spark):
+    from sentio.operators.synthesis import splice_minority
+    rows = [(i, 0 if i < 40 else 1 if i < 43 else 2, f"made up post {i} with a few more words") for i in range(44)]
+    got = splice_minority(spark.createDataFrame(rows, "example_id bigint, label bigint, text string"), 7).collect()
+    assert {n: sum(r.label == n for r in got) for n in (0, 1, 2)} == {0: 0, 1: 37, 2: 39}
+    assert all(15 <= len(r.text) <= 300 for r in got)
+    assert len({r.synthetic_id for r in got}) == len(got)
+
+
+def test_class_sizes_are_broadcast(spark, sf001):
+    plan = sampling.oversample(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin [label" in plan and "SortMergeJoin [label" not in plan
+
+
+def test_documents_without_a_known_label_are_counted(spark, odd):
+    from sentio.operators.clean import clean_table
+    from sentio.plans import tokenizing
+    from sentio.plans.common import examples, lexicon, valid_labels
+    got = {r.split: r for r in tokenizing.tokenize_for_transformer(spark, odd).collect()}
+    known = set(valid_labels(spark, odd))
+    docs = clean_table(examples(spark, odd), lexicon(spark, odd)).select("example_id", "split", "label").distinct().collect()
+    for split, row in got.items():
+        labels = [r.label for r in docs if r.split == split]
+        assert row.n_written == sum(x in known for x in labels)
+        assert row.n_unlabelled == sum(x not in known for x in labels) > 0
+
+
+def test_stray_quotes_lose_no_text(spark):
+    from sentio.sources import csv as CSV
+    body = 'text,emotion\nhe is 5" tall,joy\n"ab"cd,fear\n"a ""b"", c\nd",anger\n"",joy\nx"y,z\n'  # made up
+    rows = CSV.records(CSV.parse_bodies(spark.createDataFrame([(1, body)], "file_id bigint, body string"))).collect()
+    assert [(r.text, r.emotion) for r in rows] == [
+        ('he is 5" tall', "joy"), ("abcd", "fear"), ('a "b", c\nd', "anger"), (None, "joy"), ('x"y', "z")]
+
+
+def test_cleaned_uploads_lie_at_their_paths(spark, odd):
+    from sentio.session import shared_root
+    from sentio.plans.uploads import _inside
+    from pathlib import Path
+    before = set(Path(shared_root(spark).removeprefix("file:")).glob("sentio/clean_csv_uploads/*"))
+    got = uploads.clean_csv_uploads(spark, odd)
+    counts = {r.out_path: r["count"] for r in got.groupBy("out_path").count().collect()}
+    (run,) = set(Path(shared_root(spark).removeprefix("file:")).glob("sentio/clean_csv_uploads/*")) - before
+    paths = [r.out_path for r in uploads.upload_output_paths(spark, odd).select("out_path").distinct().collect()]
+    found = 0
+    for path in paths:
+        folder = run / "files" / _inside(path)
+        if folder.exists():
+            found += 1
+            assert spark.read.options(header=True, multiLine=True, escape='"').csv(f"file://{folder}").count() == counts.pop(path, 0)
+    assert found and not counts
+
+
+@pytest.mark.parametrize("name", ["clean_examples_stream", "validate_request_stream", "request_status_windows"])
+def test_streams_resume_in_their_folder(spark, odd, tmp_path, name):
+    from sentio.plans import streams
+    job = getattr(streams, name)
+    first = job(spark, odd, str(tmp_path / "out")).collect()
+    again = job(spark, odd, str(tmp_path / "out")).collect()
+    assert first and sorted(map(repr, first)) == sorted(map(repr, again))
+
+
+def test_upsert_resumes_in_its_table(spark, odd, tmp_path):
+    from sentio.sources.store import snapshots
+    first = cleaning.upsert_clean_examples(spark, odd, str(tmp_path / "t")).count()
+    assert cleaning.upsert_clean_examples(spark, odd, str(tmp_path / "t")).count() == first
+    assert len(snapshots(spark, str(tmp_path / "t"))) == 1
+
+
+def test_splits_are_stored_and_loaded(spark, odd, tmp_path):
+    from sentio.sources.tables import read_splits
+    posts = read_table(spark, odd, "examples").filter("split IN ('train', 'validation', 'test')")
+    got = cleaning.read_splits(spark, odd).select(posts.columns)
+    assert got.exceptAll(posts).count() == 0 and got.count() == posts.count()
+    with pytest.raises(FileNotFoundError, match="test"):
+        read_splits(spark, {"test": str(tmp_path / "none")})
+
+
+def test_upload_report_agrees_with_the_cleaned_uploads(spark, odd):
+    report = {r.file_id: r for r in uploads.upload_cleaning_report(spark, odd).collect()}
+    kept = {r.file_id: r["count"] for r in uploads.clean_csv_uploads(spark, odd).groupBy("file_id").count().collect()}
+    assert all(r.n_kept + r.n_empty + r.n_too_short + r.n_too_long == r.n_records for r in report.values())
+    assert {i: r.n_kept for i, r in report.items() if r.written and r.n_kept} == kept
+
+
+def test_misclassified_examples_match_a_plain_count(spark, odd):
+    from collections import Counter
+    from sentio.plans import evaluation
+    said: dict = {}
+    for r in evaluation.scored_pairs(spark, odd).filter("predicted IS NOT NULL").collect():
+        said.setdefault((r.example_id, r.truth), []).append(r.predicted)
+    want = set()
+    for (i, truth), found in said.items():
+        wrong = Counter(p for p in found if p != truth)
+        if wrong:
+            want.add((i, truth, len(found), sum(wrong.values()), min(wrong, key=lambda p: (-wrong[p], p))))
+    got = evaluation.misclassified_examples(spark, odd).collect()
+    assert {(r.example_id, r.label, r.n_runs, r.n_wrong, r.wrong_label) for r in got} == want and len(got) == len(want)
