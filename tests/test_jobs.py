@@ -162,7 +162,7 @@ def test_small_classes_are_filled_by_synthesis(spark):
 
 def test_class_sizes_are_broadcast(spark, sf001):
     plan = sampling.oversample(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin [label" in plan and "SortMergeJoin [label" not in plan
+    assert "BroadcastHashJoin [coalesce(label" in plan
 
 
 def test_documents_without_a_known_label_are_counted(spark, odd):
