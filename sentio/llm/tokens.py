@@ -62,9 +62,9 @@ class ChunkEncoder:
     def _learn(self, chunks: list[str]) -> dict[str, bytes]:
         """Packed ids of new chunks. A plain word is one unit for the BPE model and goes to it directly."""
         merge, spelling = self._tokenizer.model.tokenize, self._spelling
-        new, mixed = {}, []
+        is_word, new, mixed = _WORD.fullmatch, {}, []
         for c in chunks:
-            if _WORD.fullmatch(c):
+            if is_word(c):
                 new[c] = array("I", [t.id for t in merge(c.translate(spelling))]).tobytes()
             else:
                 mixed.append(c)
