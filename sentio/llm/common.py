@@ -21,7 +21,7 @@ def staged(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 250) -> Iterator[pa.RecordBatch]:
     """The same rows in smaller batches, so that a task holds the objects of few texts at a time."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):

@@ -30,7 +30,7 @@ _WORD = re.compile(f" ?[{_LETTERS}]+")
 
 # Packed ids kept per Python worker, in two generations of so many chunks. When one is full it
 # becomes the older one, from which chunks that still occur move up, and the rest is forgotten.
-CACHE_CHUNKS = 300_000
+CACHE_CHUNKS = 120_000
 # Longer chunks (unbroken runs of characters) are encoded but not kept.
 CACHE_CHUNK_CHARS = 64
 
