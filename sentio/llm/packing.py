@@ -110,11 +110,10 @@ def pack(docs: DataFrame, end_id: int = 1, window: int = WINDOW, definition: str
     are ignored.
     """
     tokens = token_table(docs, end_id, definition)
-    counts = token_counts(tokens)
-    n_docs = counts.get(end_id, (0, 0))[0]
-    total = sum(n for _, n in counts.values())
+    total, n_docs = tokens.agg(F.coalesce(F.sum(F.octet_length("ids") / 4), F.lit(0)).cast("bigint"), F.count("*")).first()
+    counts = token_counts(tokens, once=True)
     idf = np.zeros(max(counts, default=0) + 1)
-    for token, (held, _) in counts.items():
+    for token, held in counts.items():
         idf[token] = math.log1p((n_docs - held + 0.5) / (held + 0.5))
     average = min(window, total / max(1, n_docs))
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -64,7 +64,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 2, definition: str |
     spark = docs.sparkSession
     tokens = token_table(docs, end_id, definition)
     counts = token_counts(tokens)
-    by_rank = np.array(sorted(counts, key=lambda t: (-counts[t][1], t)), np.int64)
+    by_rank = np.array(sorted(counts, key=lambda t: (-counts[t], t)), np.int64)
     rank = np.zeros(int(by_rank.max(initial=0)) + 1, np.uint32)
     rank[by_rank] = np.arange(len(by_rank))
 
@@ -77,7 +77,7 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 2, definition: str |
                  pa.array([d for _, d in streams], pa.binary())], ["doc_id", "n_tokens", "control", "data"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    total = sum(n for _, n in counts.values())
+    total = sum(counts.values())
     (tokens.mapInArrow(coded, f"doc_id {kind}, n_tokens bigint, control binary, data binary")
      .withColumn("mixed", F.xxhash64("control", "data"))
      .repartitionByRange(math.ceil((total + 1) / FILE_TOKENS), "doc_id", "mixed")

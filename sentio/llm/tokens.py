@@ -1,10 +1,9 @@
-"""Byte-level BPE ids of whole texts, with a cache of the text chunks already encoded.
+"""Byte-level BPE ids of whole texts, with a cache of the words already encoded.
 
-A byte-level BPE tokenizer never merges across a switch from visible characters to white
-space, nor from Latin letters to a full stop or comma, so a text may be cut there into chunks
-whose ids do not depend on their neighbours. Natural text repeats its chunks, so each Python
-worker keeps the packed ids of the chunks it has met and asks the tokenizer only for new ones.
-The ids are exactly those of encoding the whole text at once.
+A byte-level BPE tokenizer starts a new unit at the space before a word, so a text may be cut
+at its spaces into words whose ids do not depend on their neighbours. A batch of texts is cut
+by Arrow, each different word of it is looked up once in the worker's cache, and the tokenizer
+sees only new ones. The ids are exactly those of encoding the whole text at once.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +25,18 @@ from .common import slices, staged
 _SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
                            0x202F, 0x205F, 0x3000]))
 _LETTERS = "".join(chr(c) for c in range(0x100) if chr(c).isalpha() and c not in (0xAA, 0xBA))
-_CHUNK = re.compile(f"[{_SPACE}]*[{_LETTERS}]+(?![^{_SPACE}.,])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_WORD = re.compile(f" ?[{_LETTERS}]+")
+# A plain word and the punctuation after it are one unit each for the BPE model.
+_WORD = re.compile(rf"( ?[{_LETTERS}]+)([!-/:-@\[-`{{-~]*)")
+# A space inside a longer run of white space belongs to that run. Texts with one are not cut.
+_INNER_SPACE = f"[{_SPACE}] (?:[{_SPACE}]|$)"
 
-# Packed ids kept per Python worker, in two generations of so many chunks. When one is full it
-# becomes the older one, from which chunks that still occur move up, and the rest is forgotten.
-CACHE_CHUNKS = 120_000
-# Longer chunks (unbroken runs of characters) are encoded but not kept.
-CACHE_CHUNK_CHARS = 64
+# Packed ids kept per Python worker, in two generations of so many words. When one is full it
+# becomes the older one, from which words that still occur move up, and the rest is forgotten.
+CACHE_WORDS = 200_000
+# Longer words (unbroken runs of characters) are encoded but not kept.
+CACHE_WORD_CHARS = 64
+# Texts encoded together.
+_TEXTS_AT_ONCE = 500
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -45,7 +49,7 @@ def tokenizer_json(path: str | None = None) -> str:
         return f.read()
 
 
-class ChunkEncoder:
+class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, packed as bytes."""
 
     def __init__(self, definition: str):
@@ -59,46 +63,64 @@ class ChunkEncoder:
         self._packed: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def _learn(self, chunks: list[str]) -> dict[str, bytes]:
-        """Packed ids of new chunks. A plain word is one unit for the BPE model and goes to it directly."""
-        merge, spelling = self._tokenizer.model.tokenize, self._spelling
-        is_word, new, mixed = _WORD.fullmatch, {}, []
-        for c in chunks:
-            if is_word(c):
-                new[c] = array("I", [t.id for t in merge(c.translate(spelling))]).tobytes()
-            else:
-                mixed.append(c)
-        found = self._tokenizer.encode_batch_fast(mixed, add_special_tokens=False)
-        new.update((c, array("I", e.ids).tobytes()) for c, e in zip(mixed, found))
-        return new
-
-    def encode(self, text: str | None) -> bytes:
-        """Packed ids of ``text``; none for a null or empty text."""
-        if not text:
-            return b""
-        chunks = _CHUNK.findall(text)
-        if len(self._packed) > CACHE_CHUNKS:
-            self._older, self._packed = self._packed, {}
-        packed, older = self._packed, self._older
-        missing = set(chunks).difference(packed)
-        if missing:
-            packed.update([(c, older[c]) for c in missing if c in older])
-            packed.update(self._learn([c for c in missing if c not in packed]))
-        ids = b"".join(map(packed.__getitem__, chunks))
-        for c in missing:
-            if len(c) > CACHE_CHUNK_CHARS:
-                del packed[c]
+    def _unit(self, unit: str) -> bytes:
+        """Packed ids of a plain word or of a run of marks."""
+        ids = self._packed.get(unit)
+        if ids is None:
+            ids = self._older.get(unit)
+            if ids is None:
+                found = self._tokenizer.model.tokenize(unit.translate(self._spelling))
+                ids = array("I", [t.id for t in found]).tobytes()
+            if len(unit) <= CACHE_WORD_CHARS:
+                self._packed[unit] = ids
         return ids
 
+    def _lookup(self, words: list[str]) -> list[bytes]:
+        """Packed ids of each word, from the cache where it is known."""
+        if len(self._packed) > CACHE_WORDS:
+            self._older, self._packed = self._packed, {}
+        ids, unit, plain, mixed = list(map(self._packed.get, words)), self._unit, _WORD.fullmatch, []
+        for i in [i for i, known in enumerate(ids) if known is None]:
+            if found := plain(words[i]):
+                letters, marks = found.groups()
+                ids[i] = unit(letters) + unit(marks) if marks else unit(letters)
+            else:
+                mixed.append(i)
+        encoded = self._tokenizer.encode_batch_fast([words[i] for i in mixed], add_special_tokens=False)
+        for i, found in zip(mixed, encoded):
+            ids[i] = array("I", found.ids).tobytes()
+            if len(words[i]) <= CACHE_WORD_CHARS:
+                self._packed[words[i]] = ids[i]
+        return ids
 
-_ENCODERS: dict[str, ChunkEncoder] = {}
-
-
-def encoder(definition: str) -> ChunkEncoder:
+    def encode(self, texts: pa.StringArray, end_id: int) -> pa.BinaryArray:
+        """Packed ids of each text, then ``end_id``; a null text counts as empty."""
+        texts = texts.fill_null("")
+        whole = pc.match_substring_regex(texts, _INNER_SPACE)
+        cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        starts, words = cut.offsets.to_numpy(), cut.values.dictionary_encode()
+        # Only a text's first word has no space before it.
+        first = pc.if_else(whole, texts, cut.values.take(pa.array(starts[:-1]))).to_pylist()
+        table = self._lookup([f" {w}" for w in words.dictionary.to_numpy(zero_copy_only=False)]) + self._lookup(first)
+        at = words.indices.to_numpy().copy()
+        at[starts[:-1]] = np.arange(len(table) - len(first), len(table))
+        at = np.insert(at, starts[1:], len(table))
+        table.append(np.array([end_id], "<u4").tobytes())
+        ids = pa.array(table, pa.large_binary()).take(pa.array(at))
+        bounds = np.frombuffer(ids.buffers()[1], np.int64)[starts + np.arange(len(starts))]
+        joined = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts),
+                                                  [None, pa.py_buffer(bounds), ids.buffers()[2]])
+        return joined.cast(pa.binary())
+
+
+_ENCODERS: dict[str, WordEncoder] = {}
+
+
+def encoder(definition: str) -> WordEncoder:
     """The worker's encoder for a tokenizer definition, kept between tasks."""
     if definition not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[definition] = ChunkEncoder(definition)
+        _ENCODERS[definition] = WordEncoder(definition)
     return _ENCODERS[definition]
 
 
@@ -109,33 +131,30 @@ def token_table(docs: DataFrame, end_id: int, definition: str | None = None) ->
     A null text counts as empty.
     """
     definition = definition or tokenizer_json()
-    end = np.array([end_id], "<u4").tobytes()
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(definition).encode
-        for b in slices(it):
-            ids = [encode(t) + end for t in b[1].to_pylist()]
-            yield pa.RecordBatch.from_arrays([b[0], pa.array(ids, pa.binary())], ["doc_id", "ids"])
+        for b in slices(it, _TEXTS_AT_ONCE):
+            yield pa.RecordBatch.from_arrays([b[0], encode(b[1], end_id)], ["doc_id", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return staged(docs.select("doc_id", "text").mapInArrow(batches, f"doc_id {kind}, ids binary"), "tokens")
 
 
-def token_counts(tokens: DataFrame) -> dict[int, tuple[int, int]]:
-    """``{id: (documents, occurrences)}`` over a token table; its size is that of the vocabulary."""
+def token_counts(tokens: DataFrame, once: bool = False) -> dict[int, int]:
+    """``{id: occurrences}`` over a token table; its size is that of the vocabulary.
+
+    With ``once``, an id counts once in each document that holds it.
+    """
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        counts = np.zeros(0, np.int64)
         for b in slices(it):
-            for ids in b[0].to_pylist():
-                found, n = np.unique(np.frombuffer(ids, "<u4"), return_counts=True)
-                if len(found) and found[-1] >= len(held):
-                    more = np.zeros(int(found[-1]) + 1 - len(held), np.int64)
-                    held, times = np.concatenate([held, more]), np.concatenate([times, more])
-                held[found] += 1
-                times[found] += n
-        used = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (used, held[used], times[used])], ["id", "docs", "n"])
-
-    counts = tokens.select("ids").mapInArrow(batches, "id bigint, docs bigint, n bigint")
-    rows = counts.groupBy("id").agg(F.sum("docs"), F.sum("n")).collect()
-    return {r[0]: (r[1], r[2]) for r in rows}
+            ids = [np.frombuffer(x, "<u4") for x in b[0].to_numpy(zero_copy_only=False)]
+            more = np.bincount(np.concatenate([np.unique(x) for x in ids] if once else ids), minlength=len(counts))
+            more[:len(counts)] += counts
+            counts = more
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "n"])
+
+    counts = tokens.select("ids").mapInArrow(batches, "id bigint, n bigint")
+    return dict(counts.groupBy("id").agg(F.sum("n")).collect())

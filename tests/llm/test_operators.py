@@ -12,10 +12,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sentio.llm import (inner_products, neighbours, packing, piece_sampling, shards, simhash, substrings,
-                        token_files, toxicity, url_filter, vectors)
+                        token_files, tokens, toxicity, url_filter, vectors)
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint, rank int, size string"
 
@@ -62,6 +63,17 @@ def expected_ids(tokenizer, text: str | None, end: int) -> np.ndarray:
     return np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end], "<u4")
 
 
+def test_ids_are_those_of_whole_texts(tokenizer):
+    rng = random.Random(3)
+    parts = [" ", "  ", "\n", " \n", "\t", "a", "Hello", "wörld", "'s", "don't", "12", ".", "...", "!?", "'", "é", "\u0301",
+             "\u00a0", "\u3000", "中", "²", "<|endoftext|>", "_", "\x0b", "\x85", "😀", "x" * 70]
+    texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(5000))]
+    encode = tokens.WordEncoder(tokens.tokenizer_json()).encode
+    for _ in range(2):  # the second time from the cache
+        found = encode(pa.array(texts), 1).to_pylist()
+        assert found == [expected_ids(tokenizer, t, 1).tobytes() for t in texts]
+
+
 def test_near_duplicates_match_all_pairs(docs):
     found = simhash.near_duplicates(docs).collect()
     prints = np.array([r["fingerprint"] for r in found], np.int64).view(np.uint64)
