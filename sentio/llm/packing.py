@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import slices
+from .common import slices, staged
 from .tokens import token_counts, token_table
 
 WINDOW = 2048
@@ -110,7 +110,8 @@ def pack(docs: DataFrame, end_id: int = 1, window: int = WINDOW, definition: str
     are ignored.
     """
     tokens = token_table(docs, end_id, definition)
-    total, n_docs = tokens.agg(F.coalesce(F.sum(F.octet_length("ids") / 4), F.lit(0)).cast("bigint"), F.count("*")).first()
+    n_docs, size = tokens.agg(F.count("*"), F.sum(F.octet_length("ids"))).first()
+    total = (size or 0) // 4
     counts = token_counts(tokens, once=True)
     idf = np.zeros(max(counts, default=0) + 1)
     for token, held in counts.items():
@@ -169,6 +170,7 @@ def pack(docs: DataFrame, end_id: int = 1, window: int = WINDOW, definition: str
             yield shard()
 
     rest = tokens.mapInArrow(rests, f"doc_id {kind}, topic bigint, start bigint, doc_tokens bigint, ids binary")
+    rest = staged(rest, "packing")  # read twice: for the bounds of the ranges, and to deal the rows
     dealt = (rest.withColumn("mixed", F.xxhash64("doc_id", "ids"))
              .repartitionByRange(math.ceil((total + 1) / PARTITION_TOKENS), "topic", "mixed")
              .sortWithinPartitions("topic", "mixed", "doc_id", "start"))

@@ -70,19 +70,21 @@ def write_tokens(docs: DataFrame, path: str, end_id: int = 2, definition: str |
 
     def coded(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(it):
-            ids = [np.frombuffer(x, "<u4") for x in b[1].to_pylist()]
+            ids = [np.frombuffer(x, "<u4") for x in b["ids"].to_pylist()]
             streams = [encode_numbers(rank[x]) for x in ids]
             yield pa.RecordBatch.from_arrays(
-                [b[0], pa.array([len(x) for x in ids], pa.int64()), pa.array([c for c, _ in streams], pa.binary()),
-                 pa.array([d for _, d in streams], pa.binary())], ["doc_id", "n_tokens", "control", "data"])
+                [b["part"], b["doc_id"], b["mixed"], pa.array([len(x) for x in ids], pa.int64()),
+                 pa.array([c for c, _ in streams], pa.binary()), pa.array([d for _, d in streams], pa.binary())],
+                ["part", "doc_id", "mixed", "n_tokens", "control", "data"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     total = sum(counts.values())
-    (tokens.mapInArrow(coded, f"doc_id {kind}, n_tokens bigint, control binary, data binary")
-     .withColumn("mixed", F.xxhash64("control", "data"))
+    # Coded after the shuffle: the range bounds are found in a pass of their own over its input.
+    (tokens.withColumn("mixed", F.xxhash64("ids"))
      .repartitionByRange(math.ceil((total + 1) / FILE_TOKENS), "doc_id", "mixed")
      .sortWithinPartitions("doc_id", "mixed")
-     .select(F.spark_partition_id().alias("part"), "*")
+     .select(F.spark_partition_id().alias("part"), "doc_id", "mixed", "ids")
+     .mapInArrow(coded, f"part int, doc_id {kind}, mixed bigint, n_tokens bigint, control binary, data binary")
      .write.parquet(f"{path}/files"))
     ranks = spark.createDataFrame([(i, int(t)) for i, t in enumerate(by_rank)], "rank int, id bigint")
     ranks.coalesce(1).write.parquet(f"{path}/ranks")

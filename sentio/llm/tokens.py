@@ -36,7 +36,7 @@ CACHE_WORDS = 200_000
 # Longer words (unbroken runs of characters) are encoded but not kept.
 CACHE_WORD_CHARS = 64
 # Texts encoded together.
-_TEXTS_AT_ONCE = 500
+_TEXTS_AT_ONCE = 1000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -60,6 +60,7 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True  # markers written in a text are ordinary text
         spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
         self._spelling = {ord(c): "".join(part for part, _ in spell(c)) for c in _LETTERS + " "}
+        self._line_break = array("I", self._tokenizer.encode("\n", add_special_tokens=False).ids).tobytes()
         self._packed: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -84,6 +85,8 @@ class WordEncoder:
             if found := plain(words[i]):
                 letters, marks = found.groups()
                 ids[i] = unit(letters) + unit(marks) if marks else unit(letters)
+            elif all(lines := [plain(x) for x in words[i].split("\n")]):  # a single line break is a unit too
+                ids[i] = self._line_break.join([b"".join(map(unit, filter(None, x.groups()))) for x in lines])
             else:
                 mixed.append(i)
         encoded = self._tokenizer.encode_batch_fast([words[i] for i in mixed], add_special_tokens=False)
