@@ -1,15 +1,15 @@
 """Byte-level BPE ids of whole texts, with a cache of the words already encoded.
 
-A byte-level BPE tokenizer starts a new unit at the space before a word, so a text may be cut
-at its spaces into words whose ids do not depend on their neighbours. A batch of texts is cut
-by Arrow, each different word of it is looked up once in the worker's cache, and the tokenizer
-sees only new ones. The ids are exactly those of encoding the whole text at once.
+A byte-level BPE tokenizer starts a new unit at the space before a word, after the word's last
+letter, and around a single line break. A text may be cut there into units whose ids do not
+depend on their neighbours. Arrow cuts a batch of texts, each different unit of it is looked up
+once in the worker's cache, and the tokenizer sees only new ones. The ids are exactly those of
+encoding the whole text at once.
 """
 
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterator
 
@@ -25,18 +25,22 @@ from .common import slices, staged
 _SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
                            0x202F, 0x205F, 0x3000]))
 _LETTERS = "".join(chr(c) for c in range(0x100) if chr(c).isalpha() and c not in (0xAA, 0xBA))
-# A plain word and the punctuation after it are one unit each for the BPE model.
-_WORD = re.compile(rf"( ?[{_LETTERS}]+)([!-/:-@\[-`{{-~]*)")
+_MARKS = r"!-/:-@\[-`{-~"
+# Where texts are cut, beside spaces: around a single line break and between a word and a mark.
+_CUT = "\0"
+_LINE_BREAK = rf"([^{_SPACE}])\n([{_LETTERS}])"
+_WORD_END = f"([{_LETTERS}])([{_MARKS}])"
+# Words, and runs of marks, are one unit each for the BPE model.
+_PLAIN = f"^ ?(?:[{_LETTERS}]+|[{_MARKS}]+)$"
 # A space inside a longer run of white space belongs to that run. Texts with one are not cut.
-_INNER_SPACE = f"[{_SPACE}] (?:[{_SPACE}]|$)"
+_WHOLE = f"[{_SPACE}] (?:[{_SPACE}]|$)|{_CUT}"
 
-# Packed ids kept per Python worker, in two generations of so many words. When one is full it
-# becomes the older one, from which words that still occur move up, and the rest is forgotten.
-CACHE_WORDS = 200_000
-# Longer words (unbroken runs of characters) are encoded but not kept.
-CACHE_WORD_CHARS = 64
+# Units kept per Python worker with their ids. When there are more, those of the last batch stay.
+CACHE_UNITS = 500_000
+# Longer units (unbroken runs of characters) are encoded but not kept.
+CACHE_UNIT_CHARS = 64
 # Texts encoded together.
-_TEXTS_AT_ONCE = 1000
+_TEXTS_AT_ONCE = 2000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -60,56 +64,53 @@ class WordEncoder:
         self._tokenizer.encode_special_tokens = True  # markers written in a text are ordinary text
         spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
         self._spelling = {ord(c): "".join(part for part, _ in spell(c)) for c in _LETTERS + " "}
-        self._line_break = array("I", self._tokenizer.encode("\n", add_special_tokens=False).ids).tobytes()
-        self._packed: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def _unit(self, unit: str) -> bytes:
-        """Packed ids of a plain word or of a run of marks."""
-        ids = self._packed.get(unit)
-        if ids is None:
-            ids = self._older.get(unit)
-            if ids is None:
-                found = self._tokenizer.model.tokenize(unit.translate(self._spelling))
-                ids = array("I", [t.id for t in found]).tobytes()
-            if len(unit) <= CACHE_WORD_CHARS:
-                self._packed[unit] = ids
-        return ids
-
-    def _lookup(self, words: list[str]) -> list[bytes]:
-        """Packed ids of each word, from the cache where it is known."""
-        if len(self._packed) > CACHE_WORDS:
-            self._older, self._packed = self._packed, {}
-        ids, unit, plain, mixed = list(map(self._packed.get, words)), self._unit, _WORD.fullmatch, []
-        for i in [i for i, known in enumerate(ids) if known is None]:
-            if found := plain(words[i]):
-                letters, marks = found.groups()
-                ids[i] = unit(letters) + unit(marks) if marks else unit(letters)
-            elif all(lines := [plain(x) for x in words[i].split("\n")]):  # a single line break is a unit too
-                ids[i] = self._line_break.join([b"".join(map(unit, filter(None, x.groups()))) for x in lines])
-            else:
-                mixed.append(i)
-        encoded = self._tokenizer.encode_batch_fast([words[i] for i in mixed], add_special_tokens=False)
-        for i, found in zip(mixed, encoded):
-            ids[i] = array("I", found.ids).tobytes()
-            if len(words[i]) <= CACHE_WORD_CHARS:
-                self._packed[words[i]] = ids[i]
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def _encode_each(self, texts: pa.StringArray) -> list[bytes]:
+        """Packed ids of each text, by the whole tokenizer."""
+        found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _encode_new(self, units: pa.StringArray) -> pa.LargeBinaryArray:
+        """Packed ids of units that are not in the cache."""
+        plain = pc.match_substring_regex(units, _PLAIN)
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        words = units.filter(plain).to_numpy(zero_copy_only=False)
+        found = [array("I", [t.id for t in tokenize(w.translate(spelling))]).tobytes() for w in words]
+        found += self._encode_each(units.filter(pc.invert(plain)))
+        order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+        return pa.array(found, pa.large_binary()).take(pa.array(np.argsort(order)))
+
+    def _lookup(self, units: pa.StringArray) -> pa.LargeBinaryArray:
+        """Packed ids of different units, from the cache where they are known."""
+        at = pc.index_in(units, value_set=self._known)
+        new = units.filter(at.is_null())
+        new_ids = self._encode_new(new)
+        at = at.fill_null(-1).to_numpy().copy()
+        at[at < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, new_ids]).take(pa.array(at))
+        if len(self._known) + len(new) > CACHE_UNITS:
+            self._known, self._ids, new, new_ids = self._known[:0], self._ids[:0], units, ids
+        short = pc.less_equal(pc.utf8_length(new), CACHE_UNIT_CHARS)
+        self._known = pa.concat_arrays([self._known, new.filter(short)])
+        self._ids = pa.concat_arrays([self._ids, new_ids.filter(short)])
         return ids
 
     def encode(self, texts: pa.StringArray, end_id: int) -> pa.BinaryArray:
         """Packed ids of each text, then ``end_id``; a null text counts as empty."""
         texts = texts.fill_null("")
-        whole = pc.match_substring_regex(texts, _INNER_SPACE)
-        cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
-        starts, words = cut.offsets.to_numpy(), cut.values.dictionary_encode()
-        # Only a text's first word has no space before it.
-        first = pc.if_else(whole, texts, cut.values.take(pa.array(starts[:-1]))).to_pylist()
-        table = self._lookup([f" {w}" for w in words.dictionary.to_numpy(zero_copy_only=False)]) + self._lookup(first)
-        at = words.indices.to_numpy().copy()
-        at[starts[:-1]] = np.arange(len(table) - len(first), len(table))
-        at = np.insert(at, starts[1:], len(table))
-        table.append(np.array([end_id], "<u4").tobytes())
-        ids = pa.array(table, pa.large_binary()).take(pa.array(at))
+        whole = pc.match_substring_regex(texts, _WHOLE)
+        marked = pc.replace_substring_regex(pc.if_else(whole, "", texts), _LINE_BREAK, f"\\1{_CUT}\n{_CUT}\\2")
+        marked = pc.replace_substring_regex(marked, _WORD_END, rf"\1{_CUT}\2")
+        cut = pc.split_pattern(pc.replace_substring(marked, " ", f"{_CUT} "), _CUT)
+        starts, units = cut.offsets.to_numpy(), cut.values.dictionary_encode()
+        uncut = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        table = pa.concat_arrays([
+            self._lookup(units.dictionary),
+            pa.array([*self._encode_each(texts.filter(whole)), np.array([end_id], "<u4").tobytes()], pa.large_binary())])
+        at = units.indices.to_numpy().copy()
+        at[starts[uncut]] = len(units.dictionary) + np.arange(len(uncut))
+        ids = table.take(pa.array(np.insert(at, starts[1:], len(table) - 1)))
         bounds = np.frombuffer(ids.buffers()[1], np.int64)[starts + np.arange(len(starts))]
         joined = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(texts),
                                                   [None, pa.py_buffer(bounds), ids.buffers()[2]])
