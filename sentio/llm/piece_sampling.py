@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +74,10 @@ class Pieces:
                     ends[node] = i
         steps = sorted((node << 21 | c, to) for (node, c), to in trie.items())
         self.steps, self.after = (np.array(x, np.int64) for x in zip(*steps))
+        # The node that each character leads to from the root; most steps are these.
+        self.first = np.zeros(0x110000, np.int32)
+        from_root = self.steps < 1 << 21
+        self.first[self.steps[from_root]] = self.after[from_root]
         self.piece_at = np.full(len(trie) + 1, -1)
         self.piece_at[list(ends)] = list(ends.values())
 
@@ -90,39 +96,39 @@ class Lattice:
         starts = np.cumsum(sizes + 1) - (sizes + 1)
         place = np.arange(len(codes)) + np.repeat(np.arange(len(words)), sizes)
         stop = np.repeat(np.cumsum(sizes), sizes)
-        begun, node = np.arange(len(codes)), np.zeros(len(codes), np.int64)
-        found, length = [], 0
+        node = pieces.first[codes].astype(np.int64)
+        # Single characters outside the vocabulary have edges with ids past it. No piece ends at the root.
+        odd = np.flatnonzero(pieces.piece_at[node] < 0)
+        found = [(place[odd], place[odd] + 1, pieces.size + codes[odd])]
+        begun = np.flatnonzero(node)
+        node, length = node[begun], 1
         while len(begun):
-            key = node << 21 | codes[begun + length]
-            at = np.minimum(np.searchsorted(pieces.steps, key), len(pieces.steps) - 1)
-            known = pieces.steps[at] == key
-            if not length:  # single characters outside the vocabulary have edges with ids past it
-                whole = np.full(len(codes), -1)
-                whole[known] = pieces.piece_at[pieces.after[at[known]]]
-                odd = np.flatnonzero(whole < 0)
-                found.append((place[odd], place[odd] + 1, pieces.size + codes[odd]))
-            begun, node, length = begun[known], pieces.after[at[known]], length + 1
             piece = pieces.piece_at[node]
             full = piece >= 0
             found.append((place[begun[full]], place[begun[full]] + length, piece[full]))
             more = begun + length < stop[begun]
             begun, node = begun[more], node[more]
+            key = node << 21 | codes[begun + length]
+            at = np.minimum(np.searchsorted(pieces.steps, key), len(pieces.steps) - 1)
+            known = pieces.steps[at] == key
+            begun, node, length = begun[known], pieces.after[at[known]], length + 1
         start, end, self.piece = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(end, kind="stable")
+        start, end, self.piece = start[order], end[order], self.piece[order]
         weight = np.full(len(start), -20.0)
         inside = self.piece < pieces.size
         weight[inside] = sharpness * pieces.log_probability[self.piece[inside]]
-        depth = end - np.repeat(starts, sizes + 1)[end]
-        order = np.lexsort((end, depth))
-        start, end, self.piece, weight, depth = (x[order] for x in (start, end, self.piece, weight, depth))
+        depth = (end - np.repeat(starts, sizes + 1)[end]).astype(np.uint16)
+        by_depth = np.argsort(depth, kind="stable")
+        levels = np.cumsum(np.bincount(depth, minlength=1))
         reach = np.zeros(len(codes) + len(words))
-        levels = np.searchsorted(depth, np.arange(1, (depth[-1] if len(depth) else 0) + 2))
         for low, high in zip(levels, levels[1:]):
-            paths = reach[start[low:high]] + weight[low:high]
-            ends, first = np.unique(end[low:high], return_index=True)
-            reach[ends] = np.logaddexp.reduceat(paths, first)
+            edges = by_depth[low:high]
+            ends = end[edges]
+            first = np.flatnonzero(np.append(True, ends[1:] != ends[:-1]))
+            reach[ends[first]] = np.logaddexp.reduceat(reach[start[edges]] + weight[edges], first)
         share = np.exp(reach[start] + weight - reach[end])
-        order = np.argsort(end, kind="stable")
-        self.start, self.piece, share, end = start[order], self.piece[order], share[order], end[order]
+        self.start = start
         # Cumulative shares of the edges into a place, raised by the place's number: one sorted list for all.
         new = np.flatnonzero(np.append(True, end[1:] != end[:-1])) if len(end) else np.zeros(0, int)
         total = np.cumsum(share)
@@ -162,8 +168,8 @@ def _uniform(keys: np.ndarray, step: int) -> np.ndarray:
 def segment(texts: list[str | None], keys: list[int], pieces: Pieces, sharpness: float) -> tuple[np.ndarray, np.ndarray]:
     """Sampled piece ids of all texts in a row, and where each text begins (one more place at the end)."""
     split = [_WORD.findall(SPACE + t.replace(SPACE, _LITERAL).replace(" ", SPACE)) if t else [] for t in texts]
-    number: dict[str, int] = {}
-    words = np.array([number.setdefault(w, len(number)) for ws in split for w in ws], np.int64)
+    number: defaultdict[str, int] = defaultdict(count().__next__)  # words by their first occurrence
+    words = np.fromiter(map(number.__getitem__, chain.from_iterable(split)), np.int64)
     counts = np.array([len(ws) for ws in split], np.int64)
     if not len(words):
         return words, np.zeros(len(texts) + 1, np.int64)
