@@ -66,7 +66,8 @@ def expected_ids(tokenizer, text: str | None, end: int) -> np.ndarray:
 def test_ids_are_those_of_whole_texts(tokenizer):
     rng = random.Random(3)
     parts = [" ", "  ", "\n", " \n", "\t", "a", "Hello", "wörld", "'s", "don't", "12", ".", "...", "!?", "'", "é", "\u0301",
-             "\u00a0", "\u3000", "中", "²", "<|endoftext|>", "_", "\x0b", "\x85", "😀", "x" * 70]
+             "\u00a0", "\u3000", "中", "²", "<|endoftext|>", "_", "\x0b", "\x85", "\0", "😀",
+             "x" * 70]
     texts = [None, "", *("".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(5000))]
     encode = tokens.WordEncoder(tokens.tokenizer_json()).encode
     for _ in range(2):  # the second time from the cache
