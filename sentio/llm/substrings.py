@@ -1,14 +1,16 @@
-"""Removal of passages that repeat across documents, by hashing small text units.
+"""Removal of lines and passages that repeat across documents, by hashing lines and small text units.
 
 Texts are cut into units at line breaks and sentence ends, and also at the last capitalised
 word of a sentence, so that a passage pasted into the middle of a line still begins a unit of
-its own. Each unit is normalised and hashed; the digests are grouped over all documents, and
-every unit that an earlier document holds too is a repeat. Runs of repeated units that are
-long enough are cut out, with their places in the original text kept beside it.
+its own. Each line and each unit is normalised and hashed; the digests are grouped over all
+documents, and what an earlier document holds too is a repeat. Repeated lines are cut out
+whatever their length, pieces of lines if their run of repeated units is long enough. Their
+places in the original text are kept beside it.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -26,54 +28,79 @@ _UNIT_END = re.compile(
 
 # Units of fewer words say too little by themselves: they go or stay with their neighbours.
 UNIT_WORDS = 4
-# A run of repeated units is cut out if it has at least so many words.
+# Repeated units that don't fill a repeated line are cut out if their run has at least so many words.
 RUN_WORDS = 10
 
 _LAST = (1 << 63) - 1
 
 
-def units(text: str) -> list[tuple[int, int, int, int | None]]:
-    """(start, end, words, digest) of each unit of ``text``; the units cover it without gaps.
-
-    The digest is a signed 64-bit hash of the unit in lower case with single spaces, or None
-    for a unit of fewer than UNIT_WORDS words.
-    """
+def _digest(words: list[str], seed: int = 0) -> int:
     import xxhash
 
-    found, at = [], 0
+    return xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass"), seed) - (1 << 63)
+
+
+def lines(text: str) -> list[tuple[int | None, list[tuple[int, int, int, int | None]]]]:
+    """(digest, units) of each line of ``text``, its units as (start, end, words, digest).
+
+    The units cover the text without gaps. Digests are signed 64-bit hashes of the words in
+    lower case with single spaces; those of lines never equal those of units. A line without
+    words has None, and so has a unit of fewer than UNIT_WORDS words.
+    """
+    found, at, line, inside = [], 0, [], []
     for end in [m.end() for m in _UNIT_END.finditer(text)] + [len(text)]:
         if end == at:
             continue
         words = text[at:end].lower().split()
-        digest = None
-        if len(words) >= UNIT_WORDS:
-            digest = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "surrogatepass")) - (1 << 63)
-        found.append((at, end, len(words), digest))
+        inside.append((at, end, len(words), _digest(words) if len(words) >= UNIT_WORDS else None))
+        line += words
+        if end == len(text) or "\n" in text[at:end]:  # a line break always ends a unit
+            found.append((_digest(line, 1) if line else None, inside))
+            line, inside = [], []
         at = end
     return found
 
 
 def cut_repeats(text: str, repeated: set[int], run_words: int = RUN_WORDS) -> tuple[str, list[tuple[int, int]]]:
-    """``text`` without its runs of repeated units, and the (start, end) spans cut out of it.
+    """``text`` without its repeated lines and runs of repeated units, and the (start, end) spans cut out.
 
-    A unit is repeated if its digest is in ``repeated`` or came before in the same text.
-    Short units between repeated ones belong to their run.
+    A line or unit is repeated if its digest is in ``repeated`` or came before in the same
+    text. Repeated lines always go; other repeated units go if their run has ``run_words``
+    words. Short units between repeated ones belong to their run, but a short line that is
+    new stays.
     """
-    seen: set[int] = set()
+    known = set(repeated)
     spans: list[tuple[int, int]] = []
-    start = end = words = pending = 0
-    for a, b, n, digest in units(text) + [(len(text), len(text), 0, _LAST)]:
-        if digest is None:
-            pending += n
-        elif digest in repeated or digest in seen:
-            if not words:
-                start, pending = a, 0
-            end, words, pending = b, words + pending + n, 0
-        else:
-            if words >= run_words:
-                spans.append((start, end))
-            words = pending = 0
-            seen.add(digest)
+    # Units as (start, end, words, words their run needs for them to go); loose ones may still join the run.
+    run: list[tuple[int, int, int, float]] = []
+    loose: list[tuple[int, int, int, float]] = []
+
+    def close() -> None:
+        words = sum(n for _, _, n, _ in run)
+        for a, b, _, least in run:
+            if words >= least:
+                if spans and spans[-1][1] == a:
+                    a = spans.pop()[0]
+                spans.append((a, b))
+        run.clear()
+        loose.clear()
+
+    for line, inside in lines(text):
+        again = line in known
+        short = all(digest is None for *_, digest in inside)
+        for a, b, n, digest in inside:
+            if again or digest in known:
+                run += [*loose, (a, b, n, 0 if again else run_words)]
+                loose.clear()
+            elif digest is not None:
+                close()
+            elif run:
+                loose.append((a, b, n, math.inf if short else run_words))
+            if digest is not None:
+                known.add(digest)
+        if line is not None:
+            known.add(line)
+    close()
     kept, at = [], 0
     for a, b in spans:
         kept.append(text[at:a])
@@ -82,12 +109,12 @@ def cut_repeats(text: str, repeated: set[int], run_words: int = RUN_WORDS) -> tu
 
 
 def _unit_digests(docs: DataFrame) -> DataFrame:
-    """``(rank, digest)`` once for each different unit of each document."""
+    """``(rank, digest)`` once for each different line and unit of each document."""
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(it):
             ranks, digests = [], []
             for rank, text in zip(b[0].to_pylist(), b[1].to_pylist()):
-                own = {d for _, _, _, d in units(text or "")} - {None}
+                own = {d for line, inside in lines(text or "") for d in (line, *(u[3] for u in inside))} - {None}
                 digests += own
                 ranks += [rank] * len(own)
             yield pa.RecordBatch.from_arrays([pa.array(ranks, pa.int64()), pa.array(digests, pa.int64())],
@@ -102,7 +129,7 @@ def _rank():
 
 
 def remove_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``.
+    """``docs`` with repeated lines and passages cut from ``text``.
 
     The occurrence in the document with the smallest doc_id stays, and within a document the
     first. Two columns are added (replacing any of the same names): ``original_chars``, the

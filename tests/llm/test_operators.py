@@ -129,6 +129,23 @@ def test_pasted_passage_is_cut_from_the_later_document(spark):
     assert found[4]["text"] is None and found[5]["text"] == ""
 
 
+def test_repeated_lines_are_cut_whatever_their_length(spark):
+    rows = [(1, "alpha one\nAll rights reserved by us.\nbeta\nYes"), (2, "gamma\n  all rights  reserved by us.\ndelta\nyes\nnew"),
+            (3, "Yes it is\nepsilon All rights reserved by us.\nzeta\nzeta")]
+    found = {r["doc_id"]: r["text"] for r in substrings.remove_repeats(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found[1] == rows[0][1]
+    assert found[2].split() == ["gamma", "delta", "new"]
+    assert found[3] == "Yes it is\nepsilon All rights reserved by us.\nzeta\n"  # pieces of lines stay if they are short
+
+
+def test_new_short_line_between_repeated_ones_stays():
+    first = "This is a line of exactly nine words here.\nSo is this one, it has nine words too.\n"
+    known = {d for line, inside in substrings.lines(first) for d in (line, *(u[3] for u in inside))} - {None}
+    a, b = first.splitlines(keepends=True)
+    assert substrings.cut_repeats(f"{a}Hi Bo\n{b}", known) == ("Hi Bo\n", [(0, len(a)), (len(a) + 6, len(a + b) + 6)])
+
+
 def test_learned_lexicon_finds_disguised_terms(spark):
     rng = random.Random(3)
     rows, labels = [], []
