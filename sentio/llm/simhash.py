@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -174,6 +175,18 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     return buckets.mapInArrow(batches, "a bigint, b bigint")
 
 
+def _components(docs: DataFrame, width: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of each row of ``docs``, and ``(fingerprint, first_id, root)`` of each different one.
+
+    ``first_id`` is the smallest doc_id with the fingerprint, ``root`` names its component.
+    """
+    marked = staged(fingerprints(docs, width), "simhash")
+    groups = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash")
+    linked = components(similar_fingerprints(groups.select("fingerprint"), max_bits))
+    rooted = groups.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return marked, rooted.select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataFrame:
     """Groups of near-duplicate documents.
 
@@ -185,25 +198,34 @@ def near_duplicates(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataF
     ``docs`` are ignored. Equal fingerprints count once in the search, so thousands of copies
     cost no more than one text.
     """
-    marked = staged(fingerprints(docs, width), "simhash")
-    groups = staged(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "simhash")
-    linked = components(similar_fingerprints(groups.select("fingerprint"), max_bits))
-    linked = groups.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    lowest = linked.groupBy("root").agg(F.min("first_id").alias("lowest_id"))
-    linked = linked.join(lowest, "root").select("fingerprint", "lowest_id")
-    named = groups.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("lowest_id", "first_id").alias("component_id"))
+    marked, rooted = _components(docs, width, max_bits)
+    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    named = rooted.join(lowest, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one with the smallest id.
 
-    Of rows that repeat an id, one stays. Rows with a null id can't be told apart and all stay.
+    Rows that repeat an id are told apart by their fingerprints, so each group keeps a row of
+    its own. Rows with a null id can't be told apart and all stay.
     """
-    groups = near_duplicates(docs, width, max_bits)
-    dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    named = docs.filter("doc_id IS NOT NULL").join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    marked, rooted = _components(docs, width, max_bits)
+    kept = (rooted.filter("first_id IS NOT NULL").groupBy("root")
+            .agg(F.min(F.struct("first_id", "fingerprint")).alias("kept"))
+            .select(F.col("kept.first_id").alias("doc_id"), F.col("kept.fingerprint").alias("__fingerprint")))
+    shared = (marked.groupBy("doc_id").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
+              .filter("low != high").select("doc_id", F.lit(True).alias("__shared")))
+
+    @F.pandas_udf("bigint")
+    def again(texts: pd.Series) -> pd.Series:
+        return pd.Series([fingerprint(t, width) for t in texts], dtype="int64")
+
+    # Only texts that share their id with others are fingerprinted once more.
+    own = again(F.when(F.col("__shared"), F.col("text").cast("binary")))
+    named = (docs.filter("doc_id IS NOT NULL").join(kept.join(shared, "doc_id", "left"), "doc_id")
+             .filter(F.col("__shared").isNull() | (own == F.col("__fingerprint")))
+             .dropDuplicates(["doc_id", "__fingerprint"]))
     return named.select(docs.columns).union(docs.filter("doc_id IS NULL"))
 
 

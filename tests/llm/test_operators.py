@@ -113,6 +113,14 @@ def test_one_of_each_near_duplicate_group_stays(docs):
     assert not {65 * 3, 66 * 3} & set(ids)
 
 
+def test_texts_that_share_an_id_are_dropped_one_by_one(spark):
+    rng = random.Random(8)
+    a, b, c, d = (words(rng, 60) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (4, None), (4, b)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (3, c), (3, d), (4, None)])
+
+
 def test_pasted_passage_is_cut_from_the_later_document(spark):
     rng = random.Random(2)
     passage = " ".join(words(rng, 12).capitalize() + "." for _ in range(5))
