@@ -37,7 +37,7 @@ _STAND_IN = str.maketrans(STAND_INS)
 _HIDDEN = re.compile(r"(?<=[^\W\d_])[0-9@$!]+(?=[^\W\d_])|(?<!\w)[0-9@$]+(?=[^\W\d_]{2})")
 _WORD = re.compile(r"[^\W\d_]+")
 
-# A lexicon entry is a word's first letters, so many of them, or a whole word up to the longest.
+# A lexicon entry is a whole word, or a word's first letters, so many of them.
 BEGINNINGS = (4, 5, 6)
 # An entry needs so many toxic documents, and a weight of at least this.
 MIN_DOCS = 5
@@ -138,8 +138,7 @@ def _candidates(text: str | None) -> set[str]:
     found = {""}  # counts the documents
     for word in set(fold(text).split()):
         found.update(f" {word[:n]}" for n in BEGINNINGS if len(word) >= n)
-        if len(word) <= BEGINNINGS[-1]:
-            found.add(f" {word} ")
+        found.add(f" {word} ")
     return found
 
 

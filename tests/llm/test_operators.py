@@ -172,6 +172,14 @@ def test_learned_lexicon_finds_disguised_terms(spark):
     assert by_id[12]["held_out"] == (zlib.crc32(b"12") % 5 == 0)
 
 
+def test_long_toxic_word_is_learned_beside_clean_ones_that_begin_alike(spark):
+    rng = random.Random(4)
+    rows = [(f"{words(rng, 40)} {'motherzorgon' if i % 6 == 0 else 'motherland'} {words(rng, 5)}", int(i % 6 == 0))
+            for i in range(300)]  # an invented insult
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "text string, toxic int"))
+    assert " motherzorgon " in lexicon.weights and " mother" not in lexicon.weights
+
+
 def test_every_token_is_packed_once(docs, texts, tokenizer):
     pieces = packing.pack(docs).collect()
     by_doc: dict = {}
