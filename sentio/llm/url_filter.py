@@ -9,6 +9,7 @@ turns most others away, so few candidates reach the hash join that decides.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 
@@ -78,6 +79,11 @@ def may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return ((bloom[block] & bits) == bits).all(axis=1)
 
 
+def path_lengths(listed: DataFrame) -> list[int]:
+    """The different values of ``path_length``; only beginnings of paths of these lengths can match."""
+    return sorted(r[0] for r in listed.select("path_length").distinct().collect())
+
+
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Judge the column ``url`` of every row of ``pages`` by ``rules`` (host, path, verdict).
 
@@ -94,8 +100,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
                       F.length("path").alias("path_length"), F.concat_ws("\n", "host", "path").alias("key")))
     listed = staged(listed, "url_filter")
     bloom = spark.sparkContext.broadcast(bloom_filter(listed))
-    # Paths of listed rules have few different lengths; only beginnings of these lengths can match.
-    lengths = sorted(r[0] for r in listed.select("path_length").distinct().limit(10_000).collect())
+    # One literal, since a column for each length would make the plan grow with the list.
+    lengths = F.from_json(F.lit(json.dumps(path_lengths(listed))), "array<int>")
 
     @F.pandas_udf("boolean")
     def possible(hashes: pd.Series) -> pd.Series:
@@ -105,7 +111,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    starts = F.transform(F.filter(F.array(*map(F.lit, lengths)).cast("array<int>"), lambda n: n <= F.length("path")),
+    starts = F.transform(F.filter(lengths, lambda n: n <= F.length("path")),
                          lambda n: F.substring("path", F.lit(1), n))
     keys = (found.select("host", "path").distinct()
             .withColumn("parent", F.explode(parents)).withColumn("start", F.explode(starts))

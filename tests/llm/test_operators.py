@@ -238,6 +238,10 @@ def embeddings(spark):
     return found, spark.createDataFrame(rows + odd, "vec_id bigint, embedding array<double>")
 
 
+def test_rules_of_every_path_length_count(spark):
+    assert url_filter.path_lengths(spark.range(10_001).withColumnRenamed("id", "path_length")) == list(range(10_001))
+
+
 def test_largest_products_are_exact(embeddings):
     found, rows = embeddings
     from pyspark.sql import functions as F
