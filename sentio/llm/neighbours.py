@@ -3,7 +3,7 @@
 The rows are dealt into blocks, and each block is indexed by a forest of its own: every tree
 splits the rows between two random ones, again and again, until leaves are small. A query
 walks all trees of a forest through one priority queue, always going on where it lies deepest
-on its side of the splits so far, until it has met a fixed share of the block's rows. Those are
+on its side of the splits so far, until it has met a fixed share of the block's rows, and enough to rank. Those are
 ranked by their exact cosine, and the best of all blocks are merged.
 """
 
@@ -67,10 +67,10 @@ class Forest:
         self.children[at] = self._grow(rows[~side], rng), self._grow(rows[side], rng)
         return at
 
-    def candidates(self, margins: np.ndarray) -> np.ndarray:
-        """The vectors that a query meets, given how far it lies beyond each split."""
+    def candidates(self, margins: np.ndarray, least: int) -> np.ndarray:
+        """The vectors that a query meets, ``least`` or all, given how far it lies beyond each split."""
         met = np.zeros(len(self.units), bool)
-        wanted, count = SEARCH_SHARE * len(met), 0
+        wanted, count = max(SEARCH_SHARE * len(met), least), 0
         queue = [(-np.inf, i, root) for i, root in enumerate(self.roots)]
         made = len(queue)
         while queue and count < wanted:
@@ -91,7 +91,7 @@ class Forest:
         normals = np.array(self.normals).reshape(-1, self.units.shape[1])
         margins = (queries.vectors / lengths[:, None]) @ normals.T - np.array(self.offsets)
         for q, vector in enumerate(queries.vectors):
-            met = self.candidates(margins[q].tolist())
+            met = self.candidates(margins[q].tolist(), k + 1)  # one may be the query itself
             scores = (self.vectors[met] @ vector) / (self.lengths[met] * lengths[q])
             if len(met) > k + 1:
                 near = scores >= np.partition(scores, len(scores) - k - 1)[len(scores) - k - 1]

@@ -271,6 +271,14 @@ def test_neighbours_reach_the_recall(embeddings):
     assert hits / (45 * 5) >= 0.9
 
 
+def test_many_neighbours_are_found_in_a_small_table(spark):
+    rng = np.random.default_rng(6)
+    vectors = spark.createDataFrame([(i, rng.normal(size=8).tolist()) for i in range(100)],
+                                    "id bigint, vector array<double>")
+    found = neighbours.nearest(vectors, vectors.filter("id < 3"), 95).collect()
+    assert Counter(r["query_id"] for r in found) == {0: 95, 1: 95, 2: 95}
+
+
 def test_sampled_pieces_decode_and_repeat(docs):
     rows = piece_sampling.decode_pieces(piece_sampling.sample_pieces(docs, seed=1)).collect()
     assert all(r["decoded"] == (r["text"] or "") for r in rows)
