@@ -3,9 +3,9 @@
 All documents start in one node. Each node is split along the metadata dimension in which its
 documents spread widest, at the median by bytes, until a node holds no more than the target or
 the tree has its depth. All nodes of a level are split together from small aggregates: the
-median is found by counting bytes in ever finer bins. Copies of a text have the same place in
-every dimension and are ordered by a hash of the text, so a cut passes between groups of copies
-unless a group alone is too heavy for that.
+median is found by counting bytes in ever finer bins. Copies of a text share one place in every
+dimension, the lowest of theirs, and are ordered by a hash of the text, so a cut passes between
+groups of copies unless a group alone is too heavy for that.
 """
 
 from __future__ import annotations
@@ -20,10 +20,13 @@ from .common import staged
 
 # A cut may leave a node's halves unequal by this share of its bytes.
 TOLERANCE = 0.002
+# And by this share where a closer cut would part copies of a text.
+GROUP_TOLERANCE = 0.01
 # Bits of a sort key: place in the dimension, hash of the text, hash of the document.
 PLACE_BITS, TEXT_BITS, ROW_BITS = 24, 20, 18
 KEY_BITS = PLACE_BITS + TEXT_BITS + ROW_BITS
-BIN_BITS = 10
+# Key bits left open after each step of a median search; the fifth step ends at whole groups of copies.
+STEPS = (52, 42, 32, 22, ROW_BITS, 8, 0)
 # Documents numbered together when slots are dealt.
 SLOT_ROWS = 10_000
 
@@ -47,14 +50,14 @@ def _medians(rows: DataFrame, weights: dict[int, int]) -> dict[int, int]:
     """For each node the key below which half of its bytes lie, from ``(node, key, size)``."""
     half = {n: w / 2 for n, w in weights.items()}
     low, below, cut = {n: 0 for n in weights}, {n: 0 for n in weights}, {}
-    for bits in range(KEY_BITS - BIN_BITS, -BIN_BITS, -BIN_BITS):
-        bits = max(bits, 0)
+    for before, bits in zip((KEY_BITS, *STEPS), STEPS):
+        near = GROUP_TOLERANCE if bits == ROW_BITS else TOLERANCE
         open_nodes = [n for n in weights if n not in cut]
         if not open_nodes:
             break
         within = None
         for n in open_nodes:
-            end = low[n] + (1 << min(KEY_BITS, bits + BIN_BITS))
+            end = low[n] + (1 << before)
             here = (F.col("node") == n) & (F.col("key") >= low[n]) & (F.col("key") < end)
             within = here if within is None else within | here
         bins = rows.filter(within).groupBy("node", F.shiftright("key", bits).alias("bin")).agg(
@@ -63,9 +66,9 @@ def _medians(rows: DataFrame, weights: dict[int, int]) -> dict[int, int]:
             for r in (r for r in bins if r["node"] == n):
                 if below[n] + r["size"] >= half[n]:  # the median lies in this bin
                     low[n] = r["bin"] << bits
-                    if min(half[n] - below[n], below[n] + r["size"] - half[n]) <= TOLERANCE * weights[n] or not bits:
-                        before = half[n] - below[n] < below[n] + r["size"] - half[n]
-                        cut[n] = low[n] if before else low[n] + (1 << bits)
+                    under, over = half[n] - below[n], below[n] + r["size"] - half[n]
+                    if min(under, over) <= near * weights[n] or not bits:
+                        cut[n] = low[n] if under < over else low[n] + (1 << bits)
                     break
                 below[n] += r["size"]
     return cut
@@ -82,12 +85,17 @@ def shard(docs: DataFrame, dimensions: list[str], depth: int, target_bytes: int
     """
     text = F.coalesce("text", F.lit(""))
     sized = docs.withColumns({"size": F.octet_length(text).cast("bigint") + 1, "text_crc32": F.crc32(text)})
-    places = [_place(sized, d) for d in dimensions]
-    ties = (F.xxhash64(text).bitwiseAND(F.lit((1 << TEXT_BITS) - 1)) * (1 << ROW_BITS)
+    places = [f"place{i}" for i in range(len(dimensions))]
+    placed = staged(sized.select(
+        "doc_id", "size", "text_crc32", F.xxhash64(text).alias("copies"),
+        *((_place(sized, d) * ((1 << PLACE_BITS) - 1)).cast("bigint").alias(p) for d, p in zip(dimensions, places))), "shards")
+    apart = (placed.groupBy("copies").agg(*(F.min(p).alias(f"low_{p}") for p in places), *(F.max(p).alias(p) for p in places))
+             .filter(" OR ".join(f"low_{p} < {p}" for p in places)).drop(*places))
+    ties = (F.col("copies").bitwiseAND(F.lit((1 << TEXT_BITS) - 1)) * (1 << ROW_BITS)
             + F.xxhash64("doc_id").bitwiseAND(F.lit((1 << ROW_BITS) - 1)))
-    rows = staged(sized.select(
+    rows = staged(placed.join(apart, "copies", "left").select(
         "doc_id", "size", "text_crc32", F.lit(0).alias("node"),
-        *(((p * ((1 << PLACE_BITS) - 1)).cast("bigint") * (1 << (TEXT_BITS + ROW_BITS)) + ties).alias(f"key{i}")
+        *((F.coalesce(f"low_{p}", p) * (1 << (TEXT_BITS + ROW_BITS)) + ties).alias(f"key{i}")
           for i, p in enumerate(places))), "shards")
     for _ in range(depth):
         spread = rows.groupBy("node").agg(F.sum("size").alias("size"), *(

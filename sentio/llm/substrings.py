@@ -23,8 +23,9 @@ from ..sources.tables import read_table
 from .common import slices, staged
 
 _CAPITALS = "".join(chr(c) for c in range(0x180) if chr(c).isupper())
+# A match only begins where a run of marks or spaces does, so that long runs take linear time.
 _UNIT_END = re.compile(
-    rf"[.!?]+\s+|\n\s*|[^\S\n]+(?=[{_CAPITALS}][^{_CAPITALS}.!?\n]*(?:[.!?\n]|\Z))")
+    rf"(?<![.!?])[.!?]++\s+|\n\s*|(?<![^\S\n])[^\S\n]++(?=[{_CAPITALS}][^{_CAPITALS}.!?\n]*(?:[.!?\n]|\Z))")
 
 # Units of fewer words say too little by themselves: they go or stay with their neighbours.
 UNIT_WORDS = 4

@@ -36,11 +36,11 @@ _PLAIN = f"^ ?(?:[{_LETTERS}]+|[{_MARKS}]+)$"
 _WHOLE = f"[{_SPACE}] (?:[{_SPACE}]|$)|{_CUT}"
 
 # Units kept per Python worker with their ids. When there are more, those of the last batch stay.
-CACHE_UNITS = 500_000
+CACHE_UNITS = 100_000
 # Longer units (unbroken runs of characters) are encoded but not kept.
 CACHE_UNIT_CHARS = 64
 # Texts encoded together.
-_TEXTS_AT_ONCE = 2000
+_TEXTS_AT_ONCE = 1000
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -61,7 +61,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True  # markers written in a text are ordinary text
+        # A marker such as <|endoftext|> has an id of its own wherever it stands, so texts with one aren't cut.
+        markers = (t.content for t in self._tokenizer.get_added_tokens_decoder().values())
+        self._whole = "|".join([_WHOLE, *(rf"\Q{m}\E" for m in markers)])
         spell = self._tokenizer.pre_tokenizer.pre_tokenize_str
         self._spelling = {ord(c): "".join(part for part, _ in spell(c)) for c in _LETTERS + " "}
         self._known, self._ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
@@ -99,7 +101,7 @@ class WordEncoder:
     def encode(self, texts: pa.StringArray, end_id: int) -> pa.BinaryArray:
         """Packed ids of each text, then ``end_id``; a null text counts as empty."""
         texts = texts.fill_null("")
-        whole = pc.match_substring_regex(texts, _WHOLE)
+        whole = pc.match_substring_regex(texts, self._whole)
         marked = pc.replace_substring_regex(pc.if_else(whole, "", texts), _LINE_BREAK, f"\\1{_CUT}\n{_CUT}\\2")
         marked = pc.replace_substring_regex(marked, _WORD_END, rf"\1{_CUT}\2")
         cut = pc.split_pattern(pc.replace_substring(marked, " ", f"{_CUT} "), _CUT)

@@ -34,7 +34,8 @@ STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b
 
 _LOOKALIKE = str.maketrans(LOOKALIKES)
 _STAND_IN = str.maketrans(STAND_INS)
-_HIDDEN = re.compile(r"(?<=[^\W\d_])[0-9@$!]+(?=[^\W\d_])|(?<!\w)[0-9@$]+(?=[^\W\d_]{2})")
+# A match only begins where a run of stand-ins does, so that long runs take linear time.
+_HIDDEN = re.compile(r"(?<=[^\W\d_])[0-9@$!]++(?=[^\W\d_])|(?<![\w@$])[0-9@$]++(?=[^\W\d_]{2})")
 _WORD = re.compile(r"[^\W\d_]+")
 
 # A lexicon entry is a whole word, or a word's first letters, so many of them.

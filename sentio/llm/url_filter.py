@@ -79,9 +79,12 @@ def may_hold(bloom: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return ((bloom[block] & bits) == bits).all(axis=1)
 
 
-def path_lengths(listed: DataFrame) -> list[int]:
-    """The different values of ``path_length``; only beginnings of paths of these lengths can match."""
-    return sorted(r[0] for r in listed.select("path_length").distinct().collect())
+def lengths_of(listed: DataFrame, column: str) -> list[int]:
+    """The different lengths in ``column``: only parts of a URL that are as long as a listed one can match.
+
+    They are few beside the list itself, since n different lengths need a list of n * n / 2 characters.
+    """
+    return sorted(r[0] for r in listed.select(column).distinct().collect())
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
@@ -97,20 +100,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     spark = pages.sparkSession
     listed = (rules.select("host", "path", "verdict").dropna().groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
               .select(F.concat("host", "path").alias("rule"), "verdict", F.length("host").alias("host_length"),
-                      F.length("path").alias("path_length"), F.concat_ws("\n", "host", "path").alias("key")))
+                      F.length("path").alias("path_length"),
+                      F.size(F.split("host", r"\.")).alias("host_labels"), F.concat_ws("\n", "host", "path").alias("key")))
     listed = staged(listed, "url_filter")
     bloom = spark.sparkContext.broadcast(bloom_filter(listed))
-    # One literal, since a column for each length would make the plan grow with the list.
-    lengths = F.from_json(F.lit(json.dumps(path_lengths(listed))), "array<int>")
+    # One literal each, since a column for each length would make the plan grow with the list.
+    lengths, levels = (F.from_json(F.lit(json.dumps(lengths_of(listed, c))), "array<int>")
+                       for c in ("path_length", "host_labels"))
 
     @F.pandas_udf("boolean")
     def possible(hashes: pd.Series) -> pd.Series:
         return pd.Series(may_hold(bloom.value, hashes.to_numpy()))
 
     found = pages.withColumns({"host": url_host("url"), "path": url_path("url")})
-    labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    labels = F.length("host") - F.length(F.replace("host", F.lit("."))) + 1
+    parents = F.transform(F.filter(levels, lambda n: n <= labels),
+                          lambda n: F.call_function("substring_index", "host", F.lit("."), -n))
     starts = F.transform(F.filter(lengths, lambda n: n <= F.length("path")),
                          lambda n: F.substring("path", F.lit(1), n))
     keys = (found.select("host", "path").distinct()

@@ -54,9 +54,7 @@ def empty(spark):
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def expected_ids(tokenizer, text: str | None, end: int) -> np.ndarray:
@@ -239,7 +237,7 @@ def embeddings(spark):
 
 
 def test_rules_of_every_path_length_count(spark):
-    assert url_filter.path_lengths(spark.range(10_001).withColumnRenamed("id", "path_length")) == list(range(10_001))
+    assert url_filter.lengths_of(spark.range(10_001), "id") == list(range(10_001))
 
 
 def test_largest_products_are_exact(embeddings):
