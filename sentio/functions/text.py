@@ -23,8 +23,9 @@ ColumnOrName = Column | str
 
 # A token is a run of word characters, possibly joined by single apostrophes
 # (ASCII or U+2019) with a word character on both sides; everything between
-# tokens is a separate piece, so joining the pieces restores the text.
-TOKEN_OR_GAP = f"{W}+(?:['’]{W}+)*|{NOT_W}+"
+# tokens is a separate piece, so joining the pieces restores the text. Possessive
+# quantifiers keep the matcher's stack flat on a token of any length.
+TOKEN_OR_GAP = f"{W}++(?:['’]{W}++)*+|{NOT_W}++"
 
 
 def _col(c: ColumnOrName) -> Column:
