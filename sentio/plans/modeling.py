@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from time import time_ns
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from ..operators import metrics as M
 from ..operators import models as MD
 from ..operators.sampling import class_weights, oversample as oversample_rows
 from ..session import bounded_rows, job_dir, spread
-from ..sources.store import write_parquet
+from ..sources.store import read_current, snapshots, write_parquet
 from .common import documents, valid_labels
 
 MAX_FEATURES = 10_000
@@ -183,6 +185,21 @@ def oversampled_logreg(spark: SparkSession, folder: str) -> DataFrame:
     return preds
 
 
+def stored_classifier(spark: SparkSession, folder: str, out: str) -> PipelineModel:
+    """The logistic model with its feature steps as stored under ``out``; it is fitted first if there is none.
+
+    ``out`` names the finished model in a small table of its own, so a run that stops while fitting
+    leaves nothing to be mistaken for one, and every later run loads the same model.
+    """
+    if not snapshots(spark, out):
+        c = corpus(spark, folder, "text_classifier")
+        vocab = vocabulary_list(fit_vocabulary(c))
+        model = _logistic(c, vocab, _features(c, c.split("train"), vocab), 1.0)
+        MD.text_classifier(vocab, model).write().save(f"{c.out}/classifier")
+        write_parquet(spark.createDataFrame([(f"{c.out}/classifier",)], "path string"), f"{out}/v{time_ns()}")
+    return PipelineModel.load(read_current(spark, out).first()["path"])
+
+
 def linear_svm(spark: SparkSession, folder: str, cost: float = 1.0) -> DataFrame:
     """One-vs-rest linear SVM (C = 1) on TF-IDF; predictions for test."""
     c = corpus(spark, folder, "linear_svm")
