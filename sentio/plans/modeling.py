@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from time import time_ns
+from time import perf_counter, time_ns
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from ..operators import features as FT
 from ..operators import metrics as M
 from ..operators import models as MD
-from ..operators.sampling import class_weights, oversample as oversample_rows
+from ..operators.sampling import class_weights, oversample as oversample_rows, undersample as undersample_rows
+from ..operators.synthesis import splice_minority
 from ..session import bounded_rows, job_dir, spread
-from ..sources.store import read_current, snapshots, write_parquet
+from ..sources.store import read_current, snapshots, stored_bytes, write_parquet
 from .common import documents, valid_labels
 
 MAX_FEATURES = 10_000
@@ -151,18 +152,29 @@ def majority_baseline(spark: SparkSession, folder: str) -> DataFrame:
     return _majority_scores(c.split("train"), c.split("test"))
 
 
-def _fit_and_predict(c: Corpus, cost: float = 1.0, weighting: str | None = None):
+STRATEGIES = ("none", "class_weights", "oversample", "undersample", "synthesize")
+
+
+def training_rows(c: Corpus, strategy: str = "none") -> DataFrame:
+    """``(label, text, weight)`` to train on, with the classes balanced by one of STRATEGIES.
+
+    ``class_weights`` weighs each class by its inverse frequency; ``oversample`` repeats posts of small
+    classes, ``undersample`` drops posts of large ones, ``synthesize`` adds spliced posts to small ones.
+    """
+    train = c.split("train").select("example_id", "label", "text")
+    if strategy == "class_weights":
+        return train.join(F.broadcast(class_weights(train).select("label", "weight")), "label").drop("example_id")
+    if strategy in ("oversample", "undersample"):
+        balance = oversample_rows if strategy == "oversample" else undersample_rows
+        train = train.join(balance(train.select("example_id", "label"), SEED).select("example_id"), "example_id")
+    if strategy == "synthesize":
+        train = train.drop("example_id").unionByName(splice_minority(train, SEED).select("label", "text"))
+    return train.select("label", "text", F.lit(1.0).alias("weight"))
+
+
+def _fit_and_predict(c: Corpus, cost: float = 1.0, strategy: str = "none"):
     vocab = vocabulary_list(fit_vocabulary(c))
-    train = _features(c, c.split("train"), vocab)
-    weight_col = None
-    if weighting == "balanced":
-        weights = class_weights(c.split("train").select("label")).select("label", "weight")
-        train = train.join(F.broadcast(weights), on="label")
-        weight_col = "weight"
-    elif weighting == "oversample":
-        copies = oversample_rows(c.split("train").select("example_id", "label"), SEED)
-        train = train.join(copies.select("example_id", "copy"), on="example_id")
-    model = _logistic(c, vocab, train, cost, weight_col)
+    model = _logistic(c, vocab, _features(c, training_rows(c, strategy), vocab), cost, "weight")
     preds = MD.predict_most_probable(model, _features(c, c.split("test"), vocab))
     return model, vocab, _save_predictions(c, preds)
 
@@ -175,13 +187,13 @@ def logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_logreg(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regression with balanced class weights."""
-    _, _, preds = _fit_and_predict(corpus(spark, folder, "weighted_logreg"), weighting="balanced")
+    _, _, preds = _fit_and_predict(corpus(spark, folder, "weighted_logreg"), strategy="class_weights")
     return preds
 
 
 def oversampled_logreg(spark: SparkSession, folder: str) -> DataFrame:
     """Logistic regression on the oversampled training documents."""
-    _, _, preds = _fit_and_predict(corpus(spark, folder, "oversampled_logreg"), weighting="oversample")
+    _, _, preds = _fit_and_predict(corpus(spark, folder, "oversampled_logreg"), strategy="oversample")
     return preds
 
 
@@ -212,21 +224,101 @@ def linear_svm(spark: SparkSession, folder: str, cost: float = 1.0) -> DataFrame
     return _save_predictions(c, preds)
 
 
+def _naive_bayes(c: Corpus, vocab: DataFrame, weights: DataFrame, alpha: float, path: str) -> tuple[DataFrame, DataFrame]:
+    """Fit naive Bayes on the training documents' term weights; its two tables are written under ``path``."""
+    tables = MD.fit_naive_bayes(weights, c.split("train"), vocab_size=vocab.count(), alpha=alpha)
+    return tuple(c.spark.read.parquet(write_parquet(t, f"{path}/{name}")) for t, name in zip(tables, ("classes", "terms")))
+
+
 def naive_bayes(spark: SparkSession, folder: str, alpha: float = 1.0) -> DataFrame:
     """Multinomial naive Bayes (add-one smoothing) on TF-IDF; predictions for test."""
     c = corpus(spark, folder, "naive_bayes")
-    vocab = fit_vocabulary(c)
-    train, test = c.split("train"), c.split("test")
-    classes, terms = MD.fit_naive_bayes(FT.tfidf_weights(c.train_terms(), vocab), train,
-                                        vocab_size=vocab.count(), alpha=alpha)
-    classes = c.spark.read.parquet(write_parquet(classes, f"{c.out}/model/classes"))
-    terms = c.spark.read.parquet(write_parquet(terms, f"{c.out}/model/terms"))
-    class_ids = sorted(int(r["label"]) for r in bounded_rows(classes.select("label"), what="classes"))
-    preds = MD.predict_naive_bayes(FT.tfidf_weights(c.term_counts(test), vocab), test, classes, terms,
-                                   class_ids, alpha)
+    vocab, test = fit_vocabulary(c), c.split("test")
+    model = _naive_bayes(c, vocab, FT.tfidf_weights(c.train_terms(), vocab), alpha, f"{c.out}/model")
+    preds = MD.predict_naive_bayes(FT.tfidf_weights(c.term_counts(test), vocab), test, *model, alpha)
     return _save_predictions(c, preds)
 
 
+def _scores(truth: DataFrame, predictions: DataFrame, by: str) -> DataFrame:
+    """The classification report of predictions ``(by, example_id, predicted)``."""
+    truth = truth.select("example_id", F.col("label").alias("truth"))
+    return M.classification_report(truth.join(predictions, "example_id"), [by])
+
+
+def compare_shallow_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Logistic regression, linear SVM and naive Bayes side by side: test scores per class, fitting time and size.
+
+    All three are fitted on the same features, which are computed before the clock starts. Models,
+    predictions and the comparison are written under the run's folder.
+    """
+    c = corpus(spark, folder, "compare_shallow_models")
+    terms = fit_vocabulary(c)
+    vocab, test = vocabulary_list(terms), c.split("test")
+    train = _features(c, c.split("train"), vocab).persist(StorageLevel.MEMORY_AND_DISK)
+    weights = spark.read.parquet(write_parquet(FT.tfidf_weights(c.train_terms(), terms), f"{c.out}/train_weights"))
+    n, tested, rows = float(train.count()), _features(c, test, vocab), []
+
+    def linear(fit, predict):
+        def fitted(path: str):
+            model = fit(train, 1.0, n, label="label_d")
+            model.write().save(path)
+            return lambda: predict(model, tested)
+        return fitted
+
+    def bayes(path: str):
+        model = _naive_bayes(c, terms, weights, 1.0, path)
+        return lambda: MD.predict_naive_bayes(FT.tfidf_weights(c.term_counts(test), terms), test, *model)
+
+    for name, fit in (("logistic_regression", linear(MD.fit_logistic_regression, MD.predict_most_probable)),
+                      ("linear_svm", linear(MD.fit_linear_svm, MD.predict_largest_margin)), ("naive_bayes", bayes)):
+        start = perf_counter()
+        predictions = fit(f"{c.out}/models/{name}")
+        rows.append((name, perf_counter() - start, stored_bytes(spark, f"{c.out}/models/{name}")))
+        write_parquet(predictions().select("example_id", "predicted"), f"{c.out}/predictions/model={name}")
+    train.unpersist()
+    report = _scores(test, spark.read.parquet(f"{c.out}/predictions"), "model")
+    overall = M.overall_scores(report, ["model"]).select("model", "accuracy", "macro_f1")
+    labels = F.explode(F.array(*(F.lit(i).cast("bigint") for i in c.labels))).alias("label")
+    table = (spark.createDataFrame(rows, "model string, train_seconds double, model_bytes bigint").select("*", labels)
+             .join(report.drop("accuracy", "macro_f1"), ["model", "label"], "left").join(overall, "model", "left").fillna(0))
+    return spark.read.parquet(write_parquet(table.select(
+        "model", "label", "support", "precision", "recall", "f1", "accuracy", "macro_f1", "train_seconds", "model_bytes"),
+        f"{c.out}/comparison"))
+
+
+def compare_imbalance_strategies(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation scores of the logistic model under each way to balance the classes; the best one is chosen.
+
+    Vocabulary and idf always come from the unchanged training posts. The predictions and per-class
+    scores of every strategy and the chosen model are written under the run's folder.
+    """
+    c = corpus(spark, folder, "compare_imbalance_strategies")
+    vocab, valid = vocabulary_list(fit_vocabulary(c)), c.split("validation")
+    tested = _features(c, valid, vocab).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def fitted(strategy: str):
+        train = _features(c, training_rows(c, strategy), vocab).persist(StorageLevel.MEMORY_AND_DISK)
+        n, total = train.agg(F.count("*"), F.sum("weight")).first()
+        model = MD.fit_logistic_regression(train, 1.0, float(total), "weight", label="label_d")
+        train.unpersist()
+        write_parquet(MD.predict_most_probable(model, tested), f"{c.out}/predictions/strategy={strategy}")
+        return n, model
+
+    c.train_terms()  # written before the fits start together
+    with ThreadPoolExecutor(max_workers=len(STRATEGIES)) as pool:
+        found = dict(zip(STRATEGIES, pool.map(fitted, STRATEGIES)))
+    tested.unpersist()
+    report = _scores(valid, spark.read.parquet(f"{c.out}/predictions"), "strategy")
+    report = spark.read.parquet(write_parquet(report, f"{c.out}/report"))
+    scores = {r["strategy"]: r for r in M.overall_scores(report, ["strategy"]).collect()}
+    rows = [(s, found[s][0], scores[s]["accuracy"] if s in scores else 0.0, scores[s]["macro_f1"] if s in scores else 0.0)
+            for s in STRATEGIES]
+    best = max(rows, key=lambda r: r[3])[0]  # of equal ones the first
+    found[best][1].write().save(f"{c.out}/model")
+    return spark.createDataFrame([(*r, r[0] == best) for r in rows],
+                                 "strategy string, n_train bigint, accuracy double, macro_f1 double, chosen boolean")
+
+
 def select_regularization(spark: SparkSession, folder: str,
                           grid: tuple[float, ...] = (0.01, 0.1, 1.0, 10.0, 100.0)) -> DataFrame:
     """Choose C by validation macro-F1 over a fixed grid, then persist the chosen model."""

@@ -86,6 +86,12 @@ def move_folder(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
 def partition_folders(spark: SparkSession, root: str, column: str) -> dict[str, str]:
     """``{value: folder}`` of the ``column=value`` folders directly under ``root``."""
     fs, r = _fs(spark, root)

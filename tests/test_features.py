@@ -51,7 +51,7 @@ def test_naive_bayes_matches_plain_python(spark):
                                  "example_id bigint, term string, weight double")
     docs = spark.createDataFrame([(9,), (10,), (11,)], "example_id bigint")
     got = {r.example_id: (r.predicted, r.log_score)
-           for r in MD.predict_naive_bayes(test, docs, classes, terms, [0, 1]).collect()}
+           for r in MD.predict_naive_bayes(test, docs, classes, terms).collect()}
     lab = dict(labels)
     n_ct = Counter()
     for d, t, x in w:
