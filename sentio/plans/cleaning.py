@@ -16,10 +16,11 @@ from ..functions.lexicon import EXAMPLES_SCHEMA, REPAIR_RULES, SPLITS
 from ..operators import clean as C
 from ..operators.profile import require_schema
 from ..operators.rules import apply_rule_sets, rule_hit_counts as hit_counts, rule_sets_from_table
+from ..operators.spelling import correct_words
 from ..session import job_dir
 from ..sources.store import merge_by_key, read_current, write_parquet
 from ..sources.tables import read_splits as load_splits
-from .common import distinct_examples, examples, lexicon, read_table
+from .common import distinct_examples, documents, examples, lexicon, read_table
 
 EXAMPLE_COLUMNS = ["example_id", "split", "text", "label", "author_id", "posted_at"]
 
@@ -138,3 +139,10 @@ def read_splits(spark: SparkSession, folder: str) -> DataFrame:
     posts = read_table(spark, folder, "examples")
     paths = {split: write_parquet(posts.filter(F.col("split") == split).drop("split"), f"{out}/{split}") for split in SPLITS}
     return load_splits(spark, paths).select(*EXAMPLE_COLUMNS)
+
+
+def correct_typos(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaned posts with common typos corrected, by the words that the posts themselves use often."""
+    path = write_parquet(documents(spark, folder).select("example_id", "text"), f"{job_dir(spark, 'correct_typos')}/documents")
+    known = {form.replace("'", "") for form in lexicon(spark, folder)}
+    return correct_words(spark.read.parquet(path), "example_id", "text", known)

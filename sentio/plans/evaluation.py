@@ -81,3 +81,8 @@ def misclassified_examples(spark: SparkSession, folder: str) -> DataFrame:
     posts = distinct_examples(examples(spark, folder).select("example_id", "text"))
     named = decode_labels(found.filter("n_wrong > 0").join(posts, "example_id"), label_names(spark, folder))
     return named.select("example_id", "text", "label", "emotion", "n_runs", "n_wrong", "wrong_label")
+
+
+def model_score_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """For each two runs, macro-F1 on the posts both scored and a 95% interval of the difference."""
+    return M.score_intervals(scored_pairs(spark, folder))

@@ -11,9 +11,10 @@ from ..functions.lexicon import EXAMPLES_SCHEMA
 from ..functions.text import text_length
 from ..operators import clean as C
 from ..operators import profile as P
+from ..operators.agreement import agreement
 from ..operators.labels import decode_labels as decode, filter_label as keep_label
 from ..sources.tables import label_list, read_table
-from .common import examples, label_names, lexicon, valid_labels, with_valid_label
+from .common import distinct_examples, examples, label_names, lexicon, valid_labels, with_valid_label
 
 LOG = logging.getLogger("sentio")
 
@@ -161,3 +162,11 @@ def decode_labels(spark: SparkSession, folder: str, strict: bool = False) -> Dat
 def filter_label(spark: SparkSession, folder: str, value: str = "surprise") -> DataFrame:
     """The posts of one class, chosen by name."""
     return keep_label(examples(spark, folder), label_list(label_names(spark, folder)), value)
+
+
+def split_agreement_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """For each two splits, whether class shares and text lengths differ by more than chance."""
+    posts = distinct_examples(examples(spark, folder).select("example_id", "split", "label", F.length("text").alias("size")))
+    known = F.when(F.col("label").isin(valid_labels(spark, folder)), F.col("label"))
+    found = agreement(posts.withColumn("label", known), "split", "label", "size")
+    return found.withColumnsRenamed({"a": "split_a", "b": "split_b"})

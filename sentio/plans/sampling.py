@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import sampling as S
+from ..operators.components import components
 from ..operators.labels import decode_labels
 from ..operators.synthesis import splice_minority
 from ..session import job_dir
@@ -70,3 +71,26 @@ def synthesize_minority_examples(spark: SparkSession, folder: str, seed: int = S
     docs = with_valid_label(docs, valid_labels(spark, folder)).select("example_id", "label", "text")
     docs = spark.read.parquet(write_parquet(docs, f"{out}/train_documents"))
     return spark.read.parquet(write_parquet(splice_minority(docs, seed), f"{out}/synthetic"))
+
+
+def leak_free_splits(spark: SparkSession, folder: str, seed: int = SEED) -> DataFrame:
+    """New splits of the cleaned posts in which no author and no text lies in two splits.
+
+    Posts that share an author or a cleaned text, directly or through others, form a group, and
+    groups are dealt whole. The posts are written as one table for each new split.
+    """
+    out = job_dir(spark, "leak_free_splits")
+    docs = spark.read.parquet(write_parquet(documents(spark, folder), f"{out}/documents"))
+    # An author or a text stands for its first post, so the graph has one edge for each author and text that meet.
+    texts = docs.groupBy("text").agg(F.min("example_id").alias("by_text"))
+    authors = docs.filter("author_id IS NOT NULL").groupBy("author_id").agg(F.min("example_id").alias("by_author"))
+    linked = docs.select("example_id", "author_id", "text").join(texts, "text").join(authors, "author_id", "left").drop("text")
+    linked = spark.read.parquet(write_parquet(linked, f"{out}/links"))
+    roots = components(linked.filter("by_author IS NOT NULL").select("by_author", "by_text"))
+    grouped = linked.join(roots.withColumnRenamed("node", "by_text"), "by_text", "left").select(
+        "example_id", F.coalesce("root", "by_text").alias("group_id"))
+    grouped = spark.read.parquet(write_parquet(grouped, f"{out}/groups"))
+    splits = S.assign_groups(grouped.groupBy("group_id").agg(F.count("*").alias("n")), seed)
+    found = spark.read.parquet(write_parquet(grouped.join(splits, "group_id"), f"{out}/assigned"))
+    write_parquet(docs.drop("split").join(found, "example_id"), f"{out}/splits", partition_by=["new_split"])
+    return found.select("example_id", "group_id", "new_split")
