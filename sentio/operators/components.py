@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import job_dir
-from ..sources.store import write_parquet
 
 
 def _written(edges: DataFrame) -> DataFrame:
     """Each step is written to the shared folder, so its lineage stays short and survives lost executors."""
-    spark = edges.sparkSession
-    return spark.read.parquet(write_parquet(edges, job_dir(spark, "components")))
+    path = job_dir(edges.sparkSession, "components")
+    edges.write.option("compression", "zstd").parquet(path)
+    return edges.sparkSession.read.parquet(path)
 
 
 def _with_lowest(pairs: DataFrame) -> DataFrame:
