@@ -27,6 +27,8 @@ PLACE_BITS, TEXT_BITS, ROW_BITS = 24, 20, 18
 KEY_BITS = PLACE_BITS + TEXT_BITS + ROW_BITS
 # Key bits left open after each step of a median search; the fifth step ends at whole groups of copies.
 STEPS = (52, 42, 32, 22, ROW_BITS, 8, 0)
+# Parts that the copies of a text are dealt to while they are given one place.
+SALTS = 16
 # Documents numbered together when slots are dealt.
 SLOT_ROWS = 10_000
 
@@ -93,7 +95,10 @@ def shard(docs: DataFrame, dimensions: list[str], depth: int, target_bytes: int
              .filter(" OR ".join(f"low_{p} < {p}" for p in places)).drop(*places))
     ties = (F.col("copies").bitwiseAND(F.lit((1 << TEXT_BITS) - 1)) * (1 << ROW_BITS)
             + F.xxhash64("doc_id").bitwiseAND(F.lit((1 << ROW_BITS) - 1)))
-    rows = staged(placed.join(apart, "copies", "left").select(
+    # A text may fill a third of the table, so its copies meet their place in several tasks.
+    placed = placed.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)))
+    apart = apart.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(SALTS - 1).cast("bigint"))))
+    rows = staged(placed.join(apart, ["copies", "salt"], "left").select(
         "doc_id", "size", "text_crc32", F.lit(0).alias("node"),
         *((F.coalesce(f"low_{p}", p) * (1 << (TEXT_BITS + ROW_BITS)) + ties).alias(f"key{i}")
           for i, p in enumerate(places))), "shards")
