@@ -18,7 +18,7 @@ from ..operators.profile import require_schema
 from ..operators.rules import apply_rule_sets, rule_hit_counts as hit_counts, rule_sets_from_table
 from ..operators.spelling import correct_words
 from ..session import job_dir
-from ..sources.store import merge_by_key, read_current, write_parquet
+from ..sources.store import merge_by_key, read_keyed, write_parquet
 from ..sources.tables import read_splits as load_splits
 from .common import distinct_examples, documents, examples, lexicon, read_table
 
@@ -116,12 +116,13 @@ def dedupe_examples(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_clean_examples(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the cleaned examples into the keyed table at ``target`` by example_id.
 
-    Without ``target`` a new table is made. Merging the same examples again changes nothing.
+    Without ``target`` a new table is made. Only the table's hash buckets with new or changed posts
+    are rewritten, so merging the same examples again changes nothing.
     """
     batch = C.clean_table(examples(spark, folder), lexicon(spark, folder))
     target = target or job_dir(spark, "upsert_clean_examples")
     merge_by_key(spark, target, batch, "example_id")
-    return read_current(spark, target).select(*EXAMPLE_COLUMNS)
+    return read_keyed(spark, target).select(*EXAMPLE_COLUMNS)
 
 
 def unstable_cleaning_rows(spark: SparkSession, folder: str) -> DataFrame:

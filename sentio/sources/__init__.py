@@ -1 +1 @@
-"""Readers and writers: Parquet tables, CSV files and uploaded CSV bodies, keyed snapshots."""
+"""Readers and writers: Parquet tables, CSV files and uploaded CSV bodies, keyed tables."""

@@ -2,31 +2,56 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sentio.operators import sampling as S
 from sentio.plans import cleaning, modeling, sampling, uploads
-from sentio.sources.store import merge_by_key, read_current
+from sentio.sources.store import merge_by_key, read_keyed
 from sentio.sources.tables import read_table
 
 
-def test_upsert_rerun_is_a_no_op(spark, odd, lexicon, tmp_path):
+def _table_files(target) -> dict:
+    """The data files of a keyed table with their times of change."""
+    return {p: p.stat().st_mtime_ns for p in Path(target).glob("key_bucket=*/*.parquet")}
+
+
+def test_upsert_rewrites_only_changed_buckets(spark, odd, lexicon, tmp_path):
     from sentio.operators.clean import clean_table
     batch = clean_table(read_table(spark, odd, "examples"), lexicon)
     target = str(tmp_path / "target")
-    assert merge_by_key(spark, target, batch, "example_id") is not None
-    first = read_current(spark, target)
-    assert first.count() == first.select("example_id").distinct().count() == batch.select("example_id").distinct().count()
-    assert merge_by_key(spark, target, batch, "example_id") is None
-    ids = [r.example_id for r in batch.select("example_id").distinct().orderBy("example_id").limit(5).collect()]
+    assert len(merge_by_key(spark, target, batch, "example_id")) == 64
+    first = {r.example_id: r for r in read_keyed(spark, target).select(batch.columns).collect()}
+    assert read_keyed(spark, target).count() == len(first) == batch.select("example_id").distinct().count()
+    files = _table_files(target)
+    assert merge_by_key(spark, target, batch, "example_id") == [] and _table_files(target) == files
+    ids = sorted(first)[:5]
     changed = batch.filter(F.col("example_id").isin(ids)).withColumn("text", F.concat(F.col("text"), F.lit(" again")))
-    assert merge_by_key(spark, target, changed, "example_id") is not None
-    second = read_current(spark, target)
-    assert second.count() == first.count()
-    assert second.exceptAll(first).count() == 5
-    assert second.filter(F.col("example_id").isin(ids) & F.col("text").endswith(" again")).count() == 5
+    touched = merge_by_key(spark, target, changed, "example_id")
+    kept = {p for p, t in _table_files(target).items() if files.get(p) == t}
+    assert 1 <= len(touched) <= 5
+    assert {p for p in files if int(p.parent.name.split("=")[1]) not in touched} == kept
+    second = {r.example_id: r for r in read_keyed(spark, target).select(batch.columns).collect()}
+    assert read_keyed(spark, target).count() == len(second) and second.keys() == first.keys()
+    assert {i for i in first if first[i] != second[i]} == set(ids)
+    assert all(second[i].text == first[i].text + " again" for i in ids)
+
+
+def test_a_merge_that_stopped_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    # Made-up rows; one has no key.
+    from sentio.sources import store
+    target, rows = str(tmp_path / "t"), [(i, "old") for i in range(50)] + [(None, "old")]
+    merge_by_key(spark, target, spark.createDataFrame(rows, "id bigint, text string"), "id", buckets=4)
+    with monkeypatch.context() as m:
+        m.setattr(store, "_swap_buckets", lambda *_: None)  # the job dies before it swaps the partitions
+        merge_by_key(spark, target, spark.createDataFrame([(7, "new"), (None, "new"), (99, "new")], "id bigint, text string"), "id")
+    assert {r.text for r in read_keyed(spark, target).collect()} == {"old"}
+    assert merge_by_key(spark, target, spark.createDataFrame([(8, "old")], "id bigint, text string"), "id") == []
+    got = [(r.id, r.text) for r in read_keyed(spark, target).collect()]
+    assert len(got) == 52 and {i for i, text in got if text == "new"} == {7, 99, None}
 
 
 def test_rank_within_equals_one_window(spark):
@@ -214,10 +239,10 @@ def test_streams_resume_in_their_folder(spark, odd, tmp_path, name):
 
 
 def test_upsert_resumes_in_its_table(spark, odd, tmp_path):
-    from sentio.sources.store import snapshots
     first = cleaning.upsert_clean_examples(spark, odd, str(tmp_path / "t")).count()
+    files = _table_files(tmp_path / "t")
     assert cleaning.upsert_clean_examples(spark, odd, str(tmp_path / "t")).count() == first
-    assert len(snapshots(spark, str(tmp_path / "t"))) == 1
+    assert files and _table_files(tmp_path / "t") == files
 
 
 def test_splits_are_stored_and_loaded(spark, odd, tmp_path):
