@@ -14,13 +14,15 @@ from time import perf_counter, time_ns
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import features as FT
 from ..operators import metrics as M
 from ..operators import models as MD
-from ..operators.sampling import class_weights, oversample as oversample_rows, undersample as undersample_rows
+from ..operators.sampling import (class_weights, oversample as oversample_rows, rank_within, seeded_hash,
+                                  undersample as undersample_rows)
 from ..operators.synthesis import splice_minority
 from ..session import bounded_rows, job_dir, spread
 from ..sources.store import read_current, snapshots, stored_bytes, write_parquet
@@ -212,6 +214,71 @@ def stored_classifier(spark: SparkSession, folder: str, out: str) -> PipelineMod
     return PipelineModel.load(read_current(spark, out).first()["path"])
 
 
+FOLDS = 5
+
+
+def text_folds(docs: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
+    """Add ``fold`` from 1: the different texts are dealt in turn in hashed order, and equal texts share a fold.
+
+    So every fold has a text if there are as many texts as folds.
+    """
+    texts = docs.select("text").distinct().select("text", F.lit(0).alias("__all"), seeded_hash(seed, "text").alias("__h"))
+    ranked = rank_within(texts, ["__all"], "__h", "text")
+    return docs.join(ranked.select("text", (F.col("rank") % folds + 1).cast("int").alias("fold")), "text")
+
+
+def judge_labels(model, df: DataFrame, known: list[int]) -> DataFrame:
+    """How probable a model finds each row's label, and the label that it finds most probable (ties to the smaller id).
+
+    ``known`` are the labels that the model was fitted on; any other has probability 0.
+    """
+    p = vector_to_array("probability")
+    ranked = F.array_max(F.array(*(F.struct(p[i].alias("p"), F.lit(-i).cast("bigint").alias("minus")) for i in known)))
+    own = F.when(F.col("label").isin(known), p[F.col("label").cast("int")]).otherwise(0.0)
+    return (model.transform(df).withColumn("best", ranked).withColumn("label_probability", own)
+            .select("example_id", "fold", "label", "label_probability", (-F.col("best.minus")).alias("suggested"),
+                    F.col("best.p").alias("suggested_probability"))
+            .withColumn("suspect", F.col("suggested") != F.col("label")))
+
+
+def audit_training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every training post with the label that a model suggests which never saw its text; ``suspect`` where they differ.
+
+    The posts are dealt into five folds by text. Each fold is judged by a logistic model whose vocabulary,
+    idf and weights come from the other four. If there are none (all posts have one text), the post's own
+    label can't be judged: ``suggested`` and its probability are null and ``suspect`` is false.
+    """
+    c = corpus(spark, folder, "audit_training_labels")
+    docs = text_folds(c.split("train").drop("split"), FOLDS)
+    docs = spark.read.parquet(write_parquet(docs, f"{c.out}/folds", partition_by=["fold"])).select(
+        "example_id", "label", "text", "fold")
+    counted = spark.read.parquet(write_parquet(c.term_counts(docs, extra=("fold",)), f"{c.out}/terms"))
+    sizes = docs.groupBy("fold", "label").count().collect()  # at most one row per fold and label
+
+    def judged(fold: int) -> None:
+        others = F.col("fold") != fold
+        known = sorted({r["label"] for r in sizes if r["fold"] != fold})
+        n = sum(r["count"] for r in sizes if r["fold"] != fold)
+        own, path = docs.filter(F.col("fold") == fold), f"{c.out}/judged/part={fold}"
+        if not known:
+            write_parquet(own.select("example_id", "fold", "label", F.lit(0.0).alias("label_probability"),
+                                     F.lit(None).cast("bigint").alias("suggested"),
+                                     F.lit(None).cast("double").alias("suggested_probability"), F.lit(False).alias("suspect")), path)
+            return
+        vocab = FT.fit_vocabulary(counted.filter(others), n, MAX_FEATURES)
+        vocab = vocabulary_list(spark.read.parquet(write_parquet(vocab, f"{c.out}/vocabulary/part={fold}")))
+        model = _logistic(c, vocab, _features(c, docs.filter(others), vocab), 1.0, name=f"models/{fold}")
+        write_parquet(judge_labels(model, _features(c, own, vocab), known), path)
+
+    folds = sorted({r["fold"] for r in sizes})
+    if not folds:
+        return spark.createDataFrame([], "example_id bigint, fold int, label bigint, label_probability double, "
+                                         "suggested bigint, suggested_probability double, suspect boolean")
+    with ThreadPoolExecutor(max_workers=FOLDS) as pool:  # the fits are independent and share the cluster
+        list(pool.map(judged, folds))
+    return spark.read.parquet(f"{c.out}/judged").drop("part")
+
+
 def linear_svm(spark: SparkSession, folder: str, cost: float = 1.0) -> DataFrame:
     """One-vs-rest linear SVM (C = 1) on TF-IDF; predictions for test."""
     c = corpus(spark, folder, "linear_svm")
