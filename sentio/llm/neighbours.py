@@ -3,8 +3,9 @@
 The rows are dealt into blocks, and each block is indexed by a forest of its own: every tree
 splits the rows between two random ones, again and again, until leaves are small. A query
 walks all trees of a forest through one priority queue, always going on where it lies deepest
-on its side of the splits so far, until it has met a fixed share of the block's rows, and enough to rank. Those are
-ranked by their exact cosine, and the best of all blocks are merged.
+on its side of the splits so far. It stops when the next leaf lies too far off to hold a nearer row than
+those found, or after a fixed share of the block's rows. The rows met are ranked by their exact cosine, and
+the best of all blocks are merged. So clustered vectors cost a few leaves a query, vectors without any structure most of them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,10 @@ from .vectors import BLOCK_ROWS, QUERY_ROWS, Block, best, block_count, blocks, q
 
 TREES = 16
 LEAF_ROWS = 32
-# The share of a block's different vectors that a query meets before it stops. Embeddings without
+# A query stops before a cell that lies farther off than its k-th neighbour so far is likely to reach
+# across a split: its distance, spread evenly over all dimensions, times this.
+REACH = 0.5
+# The share of a block's different vectors after which a query stops in any case. Embeddings without
 # cluster structure, the hardest case, need more than half for a recall well over 0.9.
 SEARCH_SHARE = 0.65
 
@@ -67,17 +71,23 @@ class Forest:
         self.children[at] = self._grow(rows[~side], rng), self._grow(rows[side], rng)
         return at
 
-    def candidates(self, margins: np.ndarray, least: int) -> np.ndarray:
+    def candidates(self, unit: np.ndarray, margins: list[float], least: int) -> np.ndarray:
         """The vectors that a query meets, ``least`` or all, given how far it lies beyond each split."""
         met = np.zeros(len(self.units), bool)
         wanted, count = max(SEARCH_SHARE * len(met), least), 0
+        limit, check = np.inf, max(least, 4 * LEAF_ROWS)
         queue = [(-np.inf, i, root) for i, root in enumerate(self.roots)]
         made = len(queue)
         while queue and count < wanted:
             depth, _, node = heapq.heappop(queue)
+            if depth > limit:
+                break
             if isinstance(node, np.ndarray):
                 count += len(node) - int(np.count_nonzero(met[node]))
                 met[node] = True
+                if count >= check:
+                    near = np.partition(self.units[met] @ unit, count - least)[count - least]
+                    limit, check = REACH * np.sqrt(max(2 - 2 * near, 0) / len(unit)), 2 * count
                 continue
             margin = margins[node]
             for side, child in zip((-margin, margin), self.children[node]):
@@ -89,9 +99,10 @@ class Forest:
         """For each query the ids and exact cosines of its ``k`` nearest candidates."""
         lengths = np.linalg.norm(queries.vectors, axis=1)
         normals = np.array(self.normals).reshape(-1, self.units.shape[1])
-        margins = (queries.vectors / lengths[:, None]) @ normals.T - np.array(self.offsets)
+        units = queries.vectors / lengths[:, None]
+        margins = units @ normals.T - np.array(self.offsets)
         for q, vector in enumerate(queries.vectors):
-            met = self.candidates(margins[q].tolist(), k + 1)  # one may be the query itself
+            met = self.candidates(units[q], margins[q].tolist(), k + 1)  # one may be the query itself
             scores = (self.vectors[met] @ vector) / (self.lengths[met] * lengths[q])
             if len(met) > k + 1:
                 near = scores >= np.partition(scores, len(scores) - k - 1)[len(scores) - k - 1]

@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 
 from sentio.llm import clusters, whitening
+from sentio.llm.neighbours import Forest
+from sentio.llm.vectors import Block
 
 
 def rotation(n: int, seed: int) -> np.ndarray:
@@ -104,3 +106,19 @@ def test_empty_embeddings_give_empty_results(spark, tmp_path):
     spark.createDataFrame([], "vec_id bigint, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
     assert whitening.whitened_embeddings(spark, str(tmp_path)).count() == 0
     assert clusters.clustered_embeddings(spark, str(tmp_path)).count() == 0
+
+
+def test_a_query_meets_few_rows_of_clustered_vectors():
+    """Made-up vectors around 40 centres: the five nearest are found among a small share of the rows."""
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(40, 32))[rng.integers(0, 40, 4000)] + 0.3 * rng.normal(size=(4000, 32))
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    forest = Forest(Block(np.arange(4000), vectors, np.zeros(4000)), 5)
+    found = met = 0
+    for unit in units[::100]:
+        margins = np.array(forest.normals) @ unit - np.array(forest.offsets)
+        some = forest.candidates(unit, margins.tolist(), 6)
+        nearest = np.sort(units @ unit)[-6:]
+        found += np.count_nonzero(forest.units[some] @ unit >= nearest[0] - 1e-12)
+        met += len(some)
+    assert found >= 0.95 * 6 * 40 and met <= 0.15 * 4000 * 40
