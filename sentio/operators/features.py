@@ -12,6 +12,7 @@ vectors with the very same values are built only for model fitting.
 
 from __future__ import annotations
 
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,10 @@ from ..functions.charclass import W
 
 TOKEN = f"{W}{{2,}}"
 
+# Hash cells for the first, rough count of terms. With 2**18 of them the rare terms that share a cell
+# weigh less together than the last term of a vocabulary of 10,000, whatever the size of the corpus.
+TERM_CELLS = 2 ** 18
+
 
 def tokens(text: Column | str) -> Column:
     """Runs of two or more word characters of the lower-cased text, in order."""
@@ -51,9 +56,33 @@ def term_counts(docs: DataFrame, key: str = "example_id", text_col: str = "text"
             .groupBy(key, *extra, "term").agg(F.count(F.lit(1)).alias("tf")))
 
 
+def heavy_terms(tf: DataFrame, n: int, cells: int = TERM_CELLS) -> DataFrame:
+    """The rows of ``tf`` whose term can be among the ``n`` with the largest total; few others are left.
+
+    Terms are summed into hash cells first, so the shuffle carries at most ``cells`` numbers from each
+    task, however many different terms there are. No term has a larger total than its cell. Exact
+    totals within the ``2 * n`` heaviest cells (some are heavy only by several rare terms) give a total
+    that ``n`` terms reach; cells below it are dropped.
+    """
+    cell = F.pmod(F.xxhash64("term"), F.lit(cells))
+    sums = tf.groupBy(cell.alias("cell")).agg(F.sum("tf").alias("total"))
+    sums = sums.toArrow().sort_by([("total", "descending")])  # at most ``cells`` rows
+
+    def inside(found) -> DataFrame:
+        chosen = tf.sparkSession.createDataFrame(found.select(["cell"]))
+        return tf.withColumn("cell", cell).join(F.broadcast(chosen), "cell", "left_semi").drop("cell")
+
+    totals = inside(sums.slice(0, 2 * n)).groupBy("term").agg(F.sum("tf").alias("total"))
+    reached = totals.orderBy(F.desc("total")).limit(n).agg(F.min("total"), F.count("*")).first()
+    return inside(sums.filter(pc.field("total") >= reached[0])) if reached[1] == n else tf
+
+
 def fit_vocabulary(tf: DataFrame, n_docs: int, max_features: int = 10_000) -> DataFrame:
-    """``(term, total, df, idf)`` of the top ``max_features`` terms by total count, ties by term."""
-    stats = tf.groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
+    """``(term, total, df, idf)`` of the top ``max_features`` terms by total count, ties by term.
+
+    ``tf`` is read three times: store it first.
+    """
+    stats = heavy_terms(tf, max_features).groupBy("term").agg(F.sum("tf").alias("total"), F.count(F.lit(1)).alias("df"))
     top = stats.orderBy(F.desc("total"), F.asc("term")).limit(max_features)
     return top.withColumn("idf", F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0))
 
