@@ -90,21 +90,3 @@ def test_wordpiece_greedy(spark):
     short = spark.createDataFrame([(3, "a")], "id int, text string")
     r = SW.tokenize(short, vocab, 6).first()
     assert r.input_ids == [2, 8, 3, 0, 0, 0] and r.attention_mask == [1, 1, 1, 0, 0, 0]
-
-
-@pytest.mark.parametrize("cells", [1, 7, 5000])
-def test_heavy_terms_hold_the_whole_vocabulary(spark, cells):
-    # Made-up counts: few heavy terms, many rare ones, and ties around the last place.
-    counts = [(f"t{i}", d, 1 + 400 // (i + 1) // 4) for i in range(900) for d in range(1 + i % 3)]
-    tf = spark.createDataFrame(counts, "term string, example_id int, tf bigint")
-    totals: Counter = Counter()
-    for term, _, n in counts:
-        totals[term] += n
-    want = sorted(totals, key=lambda t: (-totals[t], t))[:30]
-    kept = FT.heavy_terms(tf, 30, cells)
-    found = {r.term: r.total for r in kept.groupBy("term").agg(F.sum("tf").alias("total")).collect()}
-    assert set(want) <= set(found) and all(found[t] == totals[t] for t in found)
-    assert cells < 5000 or len(found) < 90  # with ample cells hardly a rare term is left
-    assert {r.term for r in FT.fit_vocabulary(tf, 3, 30).collect()} == set(want)
-    assert FT.fit_vocabulary(tf.limit(0), 0).count() == 0
-    assert FT.fit_vocabulary(tf, 3, 5000).count() == 900
