@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .common import slices
+from .common import bound_batches, slices
 
 SPACE = "▁"
 _LITERAL = "\ud800"  # stands for a U+2581 of the text; it can't occur in one itself
@@ -215,10 +215,11 @@ def sample_pieces(docs: DataFrame, seed: int = 0, sharpness: float = 1.0, model:
     one leaves the likeliest. A null or empty text has no pieces. Other columns are ignored.
     """
     model = model or model_file()
+    bound_batches(docs.sparkSession)
 
     def batches(it: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
-        for b in slices(it, 1000):
+        for b in slices(it):
             ids, starts = segment(b[1].to_pylist(), b[2].to_pylist(), pieces, sharpness)
             found = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
             yield pa.RecordBatch.from_arrays([b[0], b[1], found], ["doc_id", "text", "pieces"])
