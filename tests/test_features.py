@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import functions as F
 
 from sentio.operators import features as FT
 from sentio.operators import metrics as M
 from sentio.operators import models as MD
 from sentio.operators import subword as SW
+from sentio.operators import svm as SV
 
 
 def test_tfidf_hand_worked(spark):
@@ -38,6 +41,48 @@ def test_vectors_equal_relational_weights(spark):
             assert arr[j] == pytest.approx(rel.get((r.example_id, t), 0.0))
 
 
+def test_documents_are_weighed_without_a_shuffle(spark):
+    rows = [(1, "aa bb aa bb aa"), (2, "aa cc dd"), (3, "zz"), (4, "")]
+    docs = spark.createDataFrame(rows, "example_id bigint, text string")
+    tf = FT.term_counts(docs)
+    assert {(r.example_id, r.term): r.tf for r in tf.collect()} == {
+        (1, "aa"): 3, (1, "bb"): 2, (1, "aa bb"): 2, (1, "bb aa"): 2, (2, "aa"): 1, (2, "cc"): 1, (2, "dd"): 1,
+        (2, "aa cc"): 1, (2, "cc dd"): 1, (3, "zz"): 1}
+    vocab = FT.fit_vocabulary(tf, 4, max_features=5)
+    terms = [(r.term, r.idf) for r in vocab.orderBy(F.desc("total"), "term").collect()]
+    weights = FT.document_weights(docs, terms)
+    want = {(r.example_id, r.term): r.weight for r in FT.tfidf_weights(tf, vocab).collect()}
+    assert {(r.example_id, r.term): r.weight for r in weights.collect()} == pytest.approx(want)
+    for df in (tf, weights):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan and "Window" not in plan
+
+
+def test_linear_svm_settles_in_few_passes(spark):
+    # Made-up rows of three classes with noise, so that no plane parts them.
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(400, 6)) * (rng.random((400, 6)) < 0.6)
+    y = np.where(rng.random(400) < 0.2, rng.integers(0, 3, 400), x[:, :3].argmax(1)) * 2
+    train = spark.createDataFrame([(i, int(y[i]), x[i].tolist()) for i in range(400)],
+                                  "example_id bigint, label bigint, x array<double>")
+    sparse = F.udf(lambda v: Vectors.sparse(6, [(j, a) for j, a in enumerate(v) if a]), VectorUDT())
+    train = train.select("example_id", "label", sparse("x").alias("features"))
+    spark.sparkContext.setJobGroup("svm", "linear svm")
+    model = SV.fit_linear_svm(train, 1.0, tol=1e-12)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("svm"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 120 and model.labels == [0, 2, 4]
+    ones = np.hstack([x, np.ones((400, 1))])
+    for label, w in zip(model.labels, model.weights):
+        side = np.where(y == label, 1.0, -1.0)
+        slope = -2 * (side * np.maximum(1 - side * (ones @ w), 0)) @ ones + np.append(w[:-1], 0)
+        assert np.abs(slope).max() < 0.02  # the loss is flat at its minimum
+    said = {r.example_id: (r.predicted, r.score) for r in SV.predict_largest_margin(model, train).collect()}
+    margins = ones @ model.weights.T
+    assert [said[i][0] for i in range(400)] == [model.labels[k] for k in margins.argmax(1)]
+    assert [said[i][1] for i in range(400)] == pytest.approx(margins.max(1).tolist())
+
+
 def test_naive_bayes_matches_plain_python(spark):
     # Made-up weighted documents of two classes.
     w = [(1, "a", 0.6), (1, "b", 0.8), (2, "a", 1.0), (3, "c", 1.0), (4, "b", 0.5), (4, "c", 0.5)]
