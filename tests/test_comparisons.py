@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from glob import glob
 from os.path import getmtime
+from time import sleep
 from urllib.parse import urlparse
 
 import pytest
@@ -63,3 +64,28 @@ def test_strategy_scores_follow_from_their_predictions(spark, small):
         assert set(said[s]) == set(truth) and r["macro_f1"] == pytest.approx(sum(scores.values()) / len(scores))
     best = max(r["macro_f1"] for r in rows.values())
     assert [s for s in modeling.STRATEGIES if rows[s]["chosen"]] == [next(s for s in modeling.STRATEGIES if rows[s]["macro_f1"] == best)]
+
+
+def test_repeated_posts_are_weighed_and_not_copied(spark, small):
+    c = modeling.corpus(spark, small, "weighed_posts")
+    sizes = Counter(r["label"] for r in c.split("train").select("label").collect())
+    rows = modeling.training_rows(c, "oversample").collect()
+    assert len(rows) == sizes.total() and all(r["weight"] == r["copies"] for r in rows)
+    copies = Counter()
+    for r in rows:
+        copies[r["label"]] += r["copies"]
+    assert set(copies.values()) == {max(sizes.values())}
+
+
+def test_large_fits_take_turns():
+    running, most = set(), []
+
+    def fit(setting: int) -> int:
+        running.add(setting)
+        sleep(0.05)
+        most.append(len(running))
+        running.discard(setting)
+        return setting
+
+    assert modeling._fit_all(fit, [1, 2, 3], 10_000_000) == [1, 2, 3] and max(most) == 1
+    assert modeling._fit_all(fit, [1, 2, 3], 1000) == [1, 2, 3] and max(most) > 1
