@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from sentio.operators import features as FT
 from sentio.operators.counting import frequent_terms
 
 
@@ -30,3 +31,9 @@ def test_frequent_terms_are_counted_in_full(spark, by, keep, held):
         assert {t for t, n in want.items() if t[0] == group and n >= last} <= set(found)
     if (keep, held) == (40, 1_000_000):
         assert len(found) < 300 < len(want)  # the rare terms weren't handed on
+
+
+def test_vocabulary_equals_that_of_all_counts(spark):
+    docs = spark.createDataFrame([(i, f"aa bb{i % 3} cc{i} aa") for i in range(40)], "example_id bigint, text string")
+    want = FT.fit_vocabulary(FT.term_counts(docs), 40, 6).collect()
+    assert FT.top_terms(frequent_terms(docs, 6, keep=8).drop("group"), 40, 6).collect() == want
