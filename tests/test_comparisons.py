@@ -9,7 +9,9 @@ from time import sleep
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from sentio.operators import sampling as S
 from sentio.plans import common, modeling
 from sentio.session import shared_root
 
@@ -89,3 +91,20 @@ def test_large_fits_take_turns():
 
     assert modeling._fit_all(fit, [1, 2, 3], 10_000_000) == [1, 2, 3] and max(most) == 1
     assert modeling._fit_all(fit, [1, 2, 3], 1000) == [1, 2, 3] and max(most) > 1
+
+
+def test_balanced_training_rows_stay_where_they_are(spark):
+    # Made-up posts of three classes of different sizes.
+    docs = spark.createDataFrame([(i, "train", 0 if i < 900 else 1 if i < 1230 else 4, f"post {i}") for i in range(1300)],
+                                 "example_id bigint, split string, label bigint, text string")
+    docs = docs.withColumn("place", F.spark_partition_id())
+    sizes = S.class_sizes(docs).select("label", F.expr("largest % n_rows").alias("n_first"))
+    marked = S.mark_first(docs, sizes, 42).withColumn("new_place", F.spark_partition_id()).collect()
+    assert len(marked) == 1300 and all(r.place == r.new_place for r in marked)  # no text is shuffled
+    c = modeling.Corpus(spark, docs, [0, 1, 4], "")
+    for strategy, rows in (("oversample", S.oversample_counts(docs, 42).select("text", "copies")),
+                           ("undersample", S.undersample(docs, 42).select("text", F.lit(1).alias("copies")))):
+        got = modeling.training_rows(c, strategy)
+        assert sorted((r.text, r.copies) for r in got.collect()) == sorted(tuple(r) for r in rows.collect())
+        assert {r["n"] for r in got.groupBy("label").agg(F.sum("copies").alias("n")).collect()} == {900 if strategy == "oversample" else 70}
+        assert got.filter("weight != copies").isEmpty()
