@@ -37,3 +37,11 @@ def test_vocabulary_equals_that_of_all_counts(spark):
     docs = spark.createDataFrame([(i, f"aa bb{i % 3} cc{i} aa") for i in range(40)], "example_id bigint, text string")
     want = FT.fit_vocabulary(FT.term_counts(docs), 40, 6).collect()
     assert FT.top_terms(frequent_terms(docs, 6, keep=8).drop("group"), 40, 6).collect() == want
+
+
+def test_wanted_terms_are_counted_among_other_words(spark):
+    # Made-up texts whose frequent pair stands among words that are no wanted terms themselves.
+    rows = [(i, 7 + i % 2, f"x{i} y{i} aa bb aa bb z{i}") for i in range(60)]
+    docs = spark.createDataFrame([*rows, (60, 7, None)], "example_id bigint, label bigint, text string").repartition(3)
+    found = {(r.group, r.term): (r.total, r.df) for r in frequent_terms(docs, 3, "label", keep=4).collect()}
+    assert found == {(g, t): (60, 30) for g in (7, 8) for t in ("aa", "bb", "aa bb")}
